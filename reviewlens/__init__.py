@@ -20,3 +20,12 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (pandas UDFs, per-row functions,
+# streaming state functions) is shipped with the task by value, so the
+# executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -4,7 +4,7 @@ Used by the command line (``python -m reviewlens``) and the test suite.
 Each value is a function of (spark, data_dir) returning a DataFrame.
 """
 
-from reviewlens.plans import columns, correlation, quality, terms
+from reviewlens.plans import columns, correlation, features, loading, quality, terms
 
 JOBS = {
     # price and review length
@@ -62,4 +62,19 @@ JOBS = {
     "dedupe_reviews": quality.dedupe_reviews,
     "orphan_reviews": quality.orphan_reviews,
     "metadata_key_conflicts": quality.metadata_key_conflicts,
+    # hashed TF-IDF
+    "ml_tokenizer": features.ml_tokenizer,
+    "ml_hashing_tf": features.ml_hashing_tf,
+    "ml_idf": features.ml_idf,
+    "hashed_tfidf": features.hashed_tfidf,
+    "ml_fit_and_apply": features.ml_fit_and_apply,
+    # loading, extracts and serving copies
+    "load_reviews_table": loading.load_reviews_table,
+    "load_metadata_table": loading.load_metadata_table,
+    "csv_scan": loading.csv_scan,
+    "json_scan": loading.json_scan,
+    "json_lenient_scan": loading.json_lenient_scan,
+    "review_text_extract": loading.review_text_extract,
+    "export_reviews_to_database": loading.export_reviews_to_database,
+    "export_metadata_to_document_store": loading.export_metadata_to_document_store,
 }
