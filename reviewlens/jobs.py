@@ -4,7 +4,7 @@ Used by the command line (``python -m reviewlens``) and the test suite.
 Each value is a function of (spark, data_dir) returning a DataFrame.
 """
 
-from reviewlens.plans import columns, correlation, features, loading, quality, terms
+from reviewlens.plans import columns, correlation, features, loading, quality, streams, terms
 
 JOBS = {
     # price and review length
@@ -77,4 +77,13 @@ JOBS = {
     "review_text_extract": loading.review_text_extract,
     "export_reviews_to_database": loading.export_reviews_to_database,
     "export_metadata_to_document_store": loading.export_metadata_to_document_store,
+    # learning
+    "review_rating_classifier": features.review_rating_classifier,
+    # streaming
+    "stream_load_reviews": streams.stream_load_reviews,
+    "stream_avg_review_length": streams.stream_avg_review_length,
+    "stream_price_length_correlation": streams.stream_price_length_correlation,
+    "stream_document_frequency": streams.stream_document_frequency,
+    "stream_dedupe_reviews": streams.stream_dedupe_reviews,
+    "stream_daily_review_counts": streams.stream_daily_review_counts,
 }
