@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from reviewlens.session import work_dir
 from reviewlens.sources import csv_records, json_lines, sinks
 from reviewlens.sources.schemas import METADATA, PARSED_REVIEWS, REVIEWS
-from reviewlens.sources.tables import read_meta_lines, read_metadata, read_review_lines, read_reviews
+from reviewlens.sources.tables import read_meta_lines, read_metadata, read_review_lines, read_reviews, spread
 
 QUARANTINE_RECORDS = T.StructType(
     [T.StructField("record_no", T.LongType()), T.StructField("record", T.StringType())]
@@ -55,34 +55,42 @@ def load_metadata(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[
     )
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_review_lines(spark, data_dir), "record_no")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_meta_lines(spark, data_dir), "line_no")
+
+
 def load_reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed reviews parsed from the raw CSV delivery; rejects are quarantined."""
-    reviews, _ = load_reviews(spark, read_review_lines(spark, data_dir), work_dir(spark, "load_reviews_table"))
+    reviews, _ = load_reviews(spark, _records(spark, data_dir), work_dir(spark, "load_reviews_table"))
     return reviews
 
 
 def load_metadata_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested product table parsed from the loose-JSON delivery; bad lines quarantined."""
-    meta, _ = load_metadata(spark, read_meta_lines(spark, data_dir), work_dir(spark, "load_metadata_table"))
+    meta, _ = load_metadata(spark, _lines(spark, data_dir), work_dir(spark, "load_metadata_table"))
     return meta
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record_no, typed review columns) of the well-formed CSV records."""
-    parsed = csv_records.parse_records(read_review_lines(spark, data_dir), keep=["record_no"])
+    parsed = csv_records.parse_records(_records(spark, data_dir), keep=["record_no"])
     return csv_records.good_reviews(parsed, keep=["record_no"])
 
 
 def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """(line_no, product fields) of the lines that are standard JSON objects."""
-    parsed = json_lines.parse_lines(read_meta_lines(spark, data_dir), loose=False, keep=["line_no"])
+    parsed = json_lines.parse_lines(_lines(spark, data_dir), loose=False, keep=["line_no"])
     return json_lines.good_products(parsed, keep=["line_no"])
 
 
 def json_lenient_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank metadata line in the loose form; unparsable lines keep
     their text in ``_corrupt_record`` with all fields NULL."""
-    parsed = json_lines.parse_lines(read_meta_lines(spark, data_dir), loose=True, keep=["line_no"])
+    parsed = json_lines.parse_lines(_lines(spark, data_dir), loose=True, keep=["line_no"])
     return json_lines.with_corrupt_record(parsed, keep=["line_no"])
 
 

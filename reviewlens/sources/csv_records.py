@@ -60,18 +60,32 @@ def _empty_or(value: Column, parsed: Column) -> Column:
 def parse_records(records: DataFrame, record: str = "record", keep: list[str] | None = None) -> DataFrame:
     """Add ``status`` ('good', 'skip', 'reject') and the typed review columns.
 
-    The typed columns are meaningful for good records only.
+    The typed columns are meaningful for good records only.  The record is
+    matched and cut once, inside a one-row generator: a later filter on the
+    status cannot be pushed below a generator, so the regular expressions
+    are not copied into the filter condition once per field.
     """
+    keep = list(keep or [])
     rec = F.col(record)
-    fields = F.regexp_extract_all(rec, F.lit(EACH_FIELD), 1)
-    values = [_unquote(F.get(fields, i)) for i in range(10)]
+    match = F.struct(
+        F.regexp_extract_all(rec, F.lit(EACH_FIELD), 1).alias("_fields"),
+        rec.rlike(TEN_FIELDS).alias("_ten_fields"),
+    )
+    cut = records.select(*keep, record, F.inline(F.array(match)))
+    raw = cut.select(
+        *keep,
+        record,
+        "_ten_fields",
+        *[_unquote(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(10)],
+    )
+    values = [F.col(f"_f{i}") for i in range(10)]
     typed = {
         "review_id": _integer(values[0], "bigint"),
         "overall": _integer(values[3], "int"),
         "unixReviewTime": _integer(values[9], "bigint"),
     }
     well_formed = (
-        rec.rlike(TEN_FIELDS)
+        F.col("_ten_fields")
         & typed["review_id"].isNotNull()
         & _empty_or(values[3], typed["overall"])
         & _empty_or(values[9], typed["unixReviewTime"])
@@ -82,7 +96,7 @@ def parse_records(records: DataFrame, record: str = "record", keep: list[str] |
         .otherwise(F.lit(REJECT))
     )
     cols = [typed.get(f.name, values[i]).alias(f.name) for i, f in enumerate(PARSED_REVIEWS.fields)]
-    return records.select(*(keep or []), record, status.alias("status"), *cols)
+    return raw.select(*keep, record, status.alias("status"), *cols)
 
 
 def good_reviews(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
