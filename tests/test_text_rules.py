@@ -15,7 +15,8 @@ CASES = [
     ("It's day-to-day_x 42", 3, ["it", "s", "day", "to", "day", "x", "42"], ["it's", "day-to-day_x", "42"]),
     ("Café déjà", 2, ["caf", "d", "j"], ["café", "déjà"]),
     ("tab\there", 1, ["tab", "here"], ["tab", "here"]),
-    ("K", 1, [], ["K".lower()]),
+    # The Kelvin sign is not an ASCII letter, though it lower-cases to "k".
+    ("\u212a", 1, [], ["k"]),
 ]
 
 
