@@ -74,12 +74,12 @@ def term_frequency(counts: DataFrame) -> DataFrame:
 def document_frequency(counts: DataFrame) -> DataFrame:
     """(term, doc_freq): number of products whose reviews contain the term.
 
-    Counting the non-NULL ``count`` column (rather than rows) keeps that
-    column alive in this branch, so its plan below the aggregate is the
-    same as the tf branch's and Spark reuses one shuffle of the counts:
-    the reviews are tokenised once per query.
+    Written as a sum over ``count > 0`` so that the ``count`` column stays
+    in this branch: its plan below the aggregate is then the same as the tf
+    branch's, and Spark reuses one shuffle of the counts, tokenising the
+    reviews once per query.
     """
-    return counts.groupBy("term").agg(F.count("count").alias("doc_freq"))
+    return counts.groupBy("term").agg(F.sum((F.col("count") > 0).cast("long")).alias("doc_freq"))
 
 
 def document_count(counts: DataFrame) -> Column:
@@ -88,7 +88,11 @@ def document_count(counts: DataFrame) -> Column:
     Spark runs it once and substitutes the value, so N stays lazy and no
     one-row join is needed.
     """
-    return product_totals(counts).agg(F.count(F.lit(1))).scalar()
+    totals = product_totals(counts)
+    # Filtering on the total keeps this plan's shuffle of the counts equal
+    # to the tf branch's, so the subquery reuses it instead of tokenising
+    # the reviews again.
+    return totals.where(F.col("total") > 0).agg(F.count(F.lit(1))).scalar()
 
 
 def inverse_document_frequency(counts: DataFrame) -> DataFrame:
