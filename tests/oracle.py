@@ -25,7 +25,9 @@ def norm(v, places: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        r = round(v, places)
+        # Large sums differ in their last bits between engines (summation
+        # order), so compare them to 11 significant digits.
+        r = float(f"{v:.11g}") if abs(v) >= 1e5 else round(v, places)
         return 0.0 if r == 0 else r
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
