@@ -158,7 +158,8 @@ def pairwise_correlation(reviews: DataFrame, meta: DataFrame, text: str = "revie
     of a product is ``m * c * (mean_x - X)(mean_y - Y)`` and its variances
     follow from per-product means and spreads.  Both inputs are reduced
     to one row per product first, which also removes the skew of a
-    product with a very large share of the reviews.
+    product with a very large share of the reviews.  Runs one job when
+    called (the checkpoint of the per-product table).
     """
     lengths = (
         review_lengths(reviews, text, nulls="drop")
@@ -182,8 +183,12 @@ def pairwise_correlation(reviews: DataFrame, meta: DataFrame, text: str = "revie
             F.max("price").alias("max_x"),
         )
     )
-    per_product = lengths.join(prices, "asin").withColumn(
-        "w", F.col("c").cast("double") * F.col("m")
+    # One row per product with both reviews and prices.  It is
+    # checkpointed because r takes two passes over it (the centre, then
+    # the centred sums); the second pass then reads this small table
+    # instead of scanning the reviews again.
+    per_product = (
+        lengths.join(prices, "asin").withColumn("w", F.col("c").cast("double") * F.col("m")).checkpoint()
     )
     centre = per_product.select(
         F.struct(
