@@ -4,7 +4,7 @@ Used by the command line (``python -m reviewlens``) and the test suite.
 Each value is a function of (spark, data_dir) returning a DataFrame.
 """
 
-from reviewlens.plans import columns, correlation, features, loading, quality, streams, terms
+from reviewlens.plans import columns, correlation, features, insights, loading, quality, streams, terms
 
 JOBS = {
     # price and review length
@@ -86,4 +86,9 @@ JOBS = {
     "stream_document_frequency": streams.stream_document_frequency,
     "stream_dedupe_reviews": streams.stream_dedupe_reviews,
     "stream_daily_review_counts": streams.stream_daily_review_counts,
+    # further reports
+    "helpfulness_by_product": insights.helpfulness_by_product,
+    "reviewer_activity": insights.reviewer_activity,
+    "monthly_rating_trend": insights.monthly_rating_trend,
+    "related_product_coverage": insights.related_product_coverage,
 }
