@@ -244,21 +244,35 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 
 
 def start_dedupe_reviews(
-    reviews: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+    reviews: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    earliest_copy: bool = True,
 ) -> StreamingQuery:
     """Pass arriving reviews on, dropping copies of reviews already seen.
 
     Copies share every column but row_id.  Rows are keyed by a SHA-256
     digest of those columns (NULL and '' kept apart), so the state holds
-    one small flag per distinct review rather than its text; within a
-    micro-batch the copy with the smallest row_id is the one kept.
-    Output goes to a file sink (append only, exactly once).
+    one small entry per distinct review rather than its text.  Output goes
+    to a file sink (append only, exactly once).
+
+    Copies in different micro-batches are told apart by arrival; copies
+    inside one micro-batch need a choice.  With ``earliest_copy`` the copy
+    with the smallest row_id is kept, by a pandas state function per
+    digest (exact, but one Python call per distinct review).  Without it
+    Spark's own streaming ``dropDuplicates`` keeps whichever copy it meets
+    first, entirely in the JVM.
     """
     digest = F.sha2(F.to_json(F.struct(*REVIEW_VALUE_COLUMNS)), 256)
     keyed = reviews.withColumn("_digest", digest)
-    kept = keyed.groupBy("_digest").applyInPandasWithState(
-        _first_arrival, REVIEWS, _SEEN, "append", GroupStateTimeout.NoTimeout
-    )
+    if earliest_copy:
+        kept = keyed.groupBy("_digest").applyInPandasWithState(
+            _first_arrival, REVIEWS, _SEEN, "append", GroupStateTimeout.NoTimeout
+        )
+    else:
+        kept = keyed.dropDuplicates(["_digest"]).select(*REVIEWS.fieldNames())
     writer = kept.writeStream.outputMode("append").format("parquet").option("path", out_dir)
     return _start(writer, checkpoint, available_now, interval)
 

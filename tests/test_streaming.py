@@ -108,3 +108,18 @@ def test_daily_counts_within_allowance(spark, reviews_path):
     for day, n in got.items():
         assert low.get(day, 0) <= n <= high[day]
     assert set(low) <= set(got)
+
+
+def test_dedupe_in_the_jvm_keeps_one_copy_each(spark, odd, reviews_path):
+    out = run_in_two_parts(
+        spark,
+        reviews_path,
+        "row_id",
+        REVIEWS,
+        lambda s, o, c: jobs.start_dedupe_reviews(s, o, c, earliest_copy=False),
+    )
+    got = jobs.deduped_reviews(spark, out)
+    want = quality.dedupe_reviews(spark, odd)
+    assert got.count() == want.count()
+    cols = [c for c in REVIEWS.fieldNames() if c != "row_id"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
