@@ -1,4 +1,4 @@
-"""Run a job's reference SQL on DuckDB and compare with the Spark result."""
+"""Run a job's SQL statement on DuckDB and compare with the Spark result."""
 
 from __future__ import annotations
 
