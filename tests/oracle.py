@@ -29,12 +29,13 @@ def norm(v, places: int = 6):
         # order), so compare them to 11 significant digits.
         r = float(f"{v:.11g}") if abs(v) >= 1e5 else round(v, places)
         return 0.0 if r == 0 else r
+    if hasattr(v, "asDict"):
+        # A nested struct: compare by field name, as DuckDB returns it.
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x, places)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v
