@@ -134,27 +134,35 @@ def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size figures of the corpus in one row.
 
-    reviews, with_text and tokens come from one pass over the reviews;
-    terms, documents and pairs from the term counts, as scalar subqueries.
+    The reviews are tokenised once into (product, word) counts, NULL
+    products kept as their own group so that ``tokens`` covers every row;
+    terms, documents, pairs and tokens come from one aggregate over those
+    counts, and the two row counts from a plain scan, as scalar subqueries.
     """
     reviews = _reviews(spark, data_dir)
-    counts = tfidf.term_counts(reviews)
-    terms = counts.agg(F.count_distinct("term")).scalar()
-    documents = counts.agg(F.count_distinct("asin")).scalar()
-    pairs = counts.agg(F.count(F.lit(1))).scalar()
-    return reviews.agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count("reviewText").alias("with_text"),
-        F.coalesce(F.sum(F.size(F.coalesce(ascii_words("reviewText"), F.array()))), F.lit(0))
-        .cast("long")
-        .alias("tokens"),
+    counts = (
+        reviews.select("asin", F.explode(ascii_words("reviewText")).alias("term"))
+        .groupBy("asin", "term")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    keyed = F.col("asin").isNotNull()
+    rows = (
+        read_reviews(spark, data_dir)
+        .agg(F.struct(F.count(F.lit(1)).alias("reviews"), F.count("reviewText").alias("with_text")))
+        .scalar()
+    )
+    return counts.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("tokens"),
+        F.count_distinct(F.when(keyed, F.col("term"))).alias("terms"),
+        F.count_distinct("asin").alias("documents"),
+        F.count(F.when(keyed, True)).alias("pairs"),
     ).select(
-        "reviews",
-        "with_text",
+        rows.getField("reviews").alias("reviews"),
+        rows.getField("with_text").alias("with_text"),
         "tokens",
-        terms.alias("terms"),
-        documents.alias("documents"),
-        pairs.alias("pairs"),
+        "terms",
+        "documents",
+        "pairs",
     )
 
 
