@@ -50,8 +50,13 @@ def term_counts(reviews: DataFrame, text: str = "reviewText", pattern: str = ASC
 
 
 def distinct_pairs(counts: DataFrame) -> DataFrame:
-    """(term, asin): each word once per product that contains it."""
-    return counts.select("term", "asin")
+    """(term, asin): each word once per product that contains it.
+
+    The ``count > 0`` condition holds for every pair; it keeps the count
+    column in this branch so that its shuffle of the counts is shared with
+    the other branches of a query (see :func:`document_frequency`).
+    """
+    return counts.where(F.col("count") > 0).select("term", "asin")
 
 
 def product_totals(counts: DataFrame) -> DataFrame:

@@ -54,7 +54,18 @@ def final_plan_lines(plan: str) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("job", [terms.top_k, terms.exact_tfidf, terms.top_terms_per_product])
+@pytest.mark.parametrize(
+    "job",
+    [
+        terms.top_k,
+        terms.exact_tfidf,
+        terms.top_terms_per_product,
+        terms.top_terms_by_idf,
+        terms.join_multi_key,
+        terms.window_partition_count,
+        terms.corpus_statistics,
+    ],
+)
 def test_tfidf_tokenises_once(spark, sf0001, job):
     df = job(spark, sf0001)
     df.collect()
