@@ -28,6 +28,7 @@ from reviewlens.functions.numeric import (
     real_number,
 )
 from reviewlens.functions.text import review_length
+from reviewlens.session import shared_dir
 
 
 def review_lengths(reviews: DataFrame, text: str = "reviewText", nulls: str = "empty") -> DataFrame:
@@ -103,10 +104,12 @@ def correlation(obs: DataFrame, x: str = "price", y: str = "avg_length", by: lis
     return obs.agg(*aggs)
 
 
-def moments(obs: DataFrame, x: str = "price", y: str = "avg_length") -> DataFrame:
-    """One row: n, the five power sums and the ranges of x and y."""
+def moments(obs: DataFrame, x: str = "price", y: str = "avg_length", by: list[str] | None = None) -> DataFrame:
+    """n, the five power sums and the ranges of x and y: one row, or one
+    per group ``by``."""
     cx, cy = F.col(x).cast("double"), F.col(y).cast("double")
-    return obs.agg(
+    grouped = obs.groupBy(*by) if by else obs
+    return grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(cx).alias("sum_x"),
         F.sum(cy).alias("sum_y"),
@@ -187,6 +190,7 @@ def pairwise_correlation(reviews: DataFrame, meta: DataFrame, text: str = "revie
     # checkpointed because r takes two passes over it (the centre, then
     # the centred sums); the second pass then reads this small table
     # instead of scanning the reviews again.
+    shared_dir(reviews.sparkSession)
     per_product = (
         lengths.join(prices, "asin").withColumn("w", F.col("c").cast("double") * F.col("m")).checkpoint()
     )

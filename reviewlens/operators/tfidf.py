@@ -132,3 +132,11 @@ def tfidf(counts: DataFrame) -> DataFrame:
             (F.col("tf") * F.col("idf")).alias("tfidf"),
         )
     )
+
+
+def concat_documents(df: DataFrame, key: str, text: str, order: str, sep: str = " ") -> DataFrame:
+    """(key, texts, document): each key's non-NULL texts joined by ``sep``
+    in ``order``; ``texts`` counts them and ``document`` is NULL when there
+    are none.  A key's whole document is one value built by one task."""
+    joined = F.expr(f"listagg(`{text}`, '{sep}') WITHIN GROUP (ORDER BY `{order}`)")
+    return df.groupBy(key).agg(F.count(text).alias("texts"), joined.alias("document"))

@@ -174,9 +174,8 @@ def concat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     that builds the largest product's document needs memory for it.
     """
     reviews = read_reviews(spark, data_dir).where(F.col("asin").isNotNull())
-    return reviews.groupBy("asin").agg(
-        F.count("reviewText").alias("reviews"),
-        F.expr("listagg(reviewText, ' ') WITHIN GROUP (ORDER BY row_id)").alias("document"),
+    return tfidf.concat_documents(reviews, "asin", "reviewText", "row_id").select(
+        "asin", F.col("texts").alias("reviews"), "document"
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,19 +37,24 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must write (materialised tables, streaming checkpoints,
     extracts) put their files below this folder so that every executor
-    can read them and they survive the loss of any one machine.
+    can read them and they survive the loss of any one machine.  Only a
+    single-machine session (``local`` master) without the setting gets a
+    fresh temporary folder; a cluster session without it is an error.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-            base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach (HDFS, S3, a shared mount)"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach (HDFS, S3, a shared mount)"
+            )
+        base = sc.getCheckpointDir()
     return base.rstrip("/")
 
 
