@@ -135,3 +135,23 @@ def test_load_job_writes_reviews_and_quarantine(spark):
     reviews, quarantine = loading.load_reviews(spark, lines, out)
     assert reviews.count() == 5 and quarantine.count() == 4
     assert loading.load_reviews_table(spark, folder).where(F.col("review_id") == 0).count() == 1
+
+
+def test_random_records_match_python_parser(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    field = st.one_of(
+        st.text(alphabet='ab ,"\n-0123456789é', max_size=8),
+        st.from_regex(r"-?[0-9]{1,3}", fullmatch=True),
+        st.just(""),
+    )
+    quoted = field.map(lambda f: '"' + f.replace('"', '""') + '"')
+    record = st.lists(st.one_of(field, quoted), min_size=8, max_size=11).map(",".join)
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(record, min_size=50, max_size=200))
+    def run(records):
+        check(spark, list(enumerate(records)))
+
+    run()
