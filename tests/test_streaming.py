@@ -14,7 +14,7 @@ from reviewlens.streaming import jobs
 CHUNKS = 6
 
 
-def landing_files(spark, path, order_by, schema, folder):
+def landing_files(path, order_by, folder):
     """Write the table in ``CHUNKS`` files of ascending ``order_by``."""
     table = pq.read_table(path).sort_by(order_by)
     size = -(-table.num_rows // CHUNKS)
@@ -32,7 +32,7 @@ def run_in_two_parts(spark, path, order_by, schema, start, **kwargs):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
     os.makedirs(landing)
-    staged = landing_files(spark, path, order_by, schema, base)
+    staged = landing_files(path, order_by, base)
     for i, f in enumerate(staged):
         os.rename(f, os.path.join(landing, f"part-{i:04d}.parquet"))
         if i == CHUNKS // 2 - 1:
