@@ -101,3 +101,20 @@ def test_no_observations(spark):
     assert m.n == 0 and m.sum_x is None and m.max_y is None
     c = one(correlation.corr(spark, folder))
     assert c.n == 0 and c.r is None
+
+
+def test_category_observations(spark):
+    # Made-up catalogue rows: a repeated second level, a one-level path and
+    # a NULL path must each be handled as the category rule says.
+    meta = [
+        ("P1", "t", 1.0, None, None, None, [["Books", "Fiction"], ["Shop", "Fiction"], ["Books"]], None, None),
+        ("P2", "t", 2.0, None, None, None, [["Books", "Fiction"], None], None, None),
+        ("P3", "t", 4.0, None, None, None, [["Books", "Fiction", "Horror"], ["Books", "Travel"]], None, None),
+        ("P4", "t", 8.0, None, None, None, [["Books"]], None, None),
+    ]
+    reviews = review_rows([(1, "P1", "a"), (2, "P2", "a b"), (3, "P3", "a b c d"), (4, "P4", "a")])
+    folder = write_folder(spark, reviews, meta)
+    got = {r.category: (r.n, r.r) for r in correlation.price_length_correlation_by_category(spark, folder).collect()}
+    assert set(got) == {"Fiction", "Travel"}
+    assert got["Fiction"][0] == 3 and got["Fiction"][1] == pytest.approx(1.0)
+    assert got["Travel"] == (1, None)
