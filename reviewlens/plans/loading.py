@@ -25,33 +25,51 @@ QUARANTINE_LINES = T.StructType(
 )
 
 
+def _read_outcome(spark: SparkSession, path: str, schema: T.StructType, status: str) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("status", T.StringType())])
+    return spark.read.schema(full).parquet(path).where(F.col("status") == status).select(*schema.fieldNames())
+
+
 def load_reviews(spark: SparkSession, records: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse review CSV records into ``out_dir/reviews`` and ``out_dir/quarantine``.
+    """Parse review CSV records into a reviews table and a quarantine table.
 
-    ``records`` has (record_no, record).  Both tables are replaced on every
-    run.  Returns (reviews, quarantine) as read back.
+    ``records`` has (record_no, record).  One pass parses every record and
+    writes ``out_dir/parsed``, partitioned by outcome: ``status=good`` holds
+    the typed reviews, ``status=reject`` the record number and text of each
+    reject.  The output is replaced on every run.  Returns (reviews,
+    quarantine) as read back.
     """
-    parsed = csv_records.parse_records(records, keep=["record_no"])
-    sinks.write_table(csv_records.good_reviews(parsed), f"{out_dir}/reviews")
-    sinks.write_table(csv_records.rejects(parsed), f"{out_dir}/quarantine")
+    outcome = csv_records.outcomes(csv_records.parse_records(records, keep=["record_no"]))
+    path = f"{out_dir}/parsed"
+    outcome.write.mode("overwrite").partitionBy("status").parquet(path)
     return (
-        spark.read.schema(PARSED_REVIEWS).parquet(f"{out_dir}/reviews"),
-        spark.read.schema(QUARANTINE_RECORDS).parquet(f"{out_dir}/quarantine"),
+        _read_outcome(spark, path, PARSED_REVIEWS, csv_records.GOOD),
+        _read_outcome(spark, path, QUARANTINE_RECORDS, csv_records.REJECT),
     )
 
 
 def load_metadata(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse loose-JSON metadata lines into ``out_dir/metadata`` and ``out_dir/quarantine``.
+    """Parse loose-JSON metadata lines into a product table and a quarantine table.
 
-    ``lines`` has (line_no, line); blank lines are skipped.  Both tables are
-    replaced on every run.  Returns (metadata, quarantine) as read back.
+    ``lines`` has (line_no, line); blank lines are skipped.  One pass
+    decodes every line and writes ``out_dir/parsed`` partitioned by
+    outcome: ``status=good`` holds the nested product rows, ``status=reject``
+    the line number and text of each bad line.  The output is replaced on
+    every run.  Returns (metadata, quarantine) as read back.
     """
     parsed = json_lines.parse_lines(lines, loose=True, keep=["line_no"])
-    sinks.write_table(json_lines.good_products(parsed), f"{out_dir}/metadata")
-    sinks.write_table(json_lines.bad_lines(parsed), f"{out_dir}/quarantine")
+    good = F.col("_canonical").isNotNull()
+    outcome = parsed.select(
+        F.when(good, F.lit("good")).otherwise(F.lit("reject")).alias("status"),
+        "line_no",
+        F.when(~good, F.col("line")).alias("line"),
+        *METADATA.fieldNames(),
+    )
+    path = f"{out_dir}/parsed"
+    outcome.write.mode("overwrite").partitionBy("status").parquet(path)
     return (
-        spark.read.schema(METADATA).parquet(f"{out_dir}/metadata"),
-        spark.read.schema(QUARANTINE_LINES).parquet(f"{out_dir}/quarantine"),
+        _read_outcome(spark, path, METADATA, "good"),
+        _read_outcome(spark, path, QUARANTINE_LINES, "reject"),
     )
 
 

@@ -107,3 +107,20 @@ def good_reviews(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def rejects(parsed: DataFrame, number: str = "record_no", record: str = "record") -> DataFrame:
     """(record_no, record) of records that are neither good nor skipped."""
     return parsed.where(F.col("status") == REJECT).select(number, record)
+
+
+def outcomes(parsed: DataFrame, number: str = "record_no", record: str = "record") -> DataFrame:
+    """Good and rejected records in one table, for writing in one pass.
+
+    (status, record_no, record, typed review columns): the record text is
+    kept for rejects only and the typed columns for good records only;
+    skipped records are left out.  Partition it by ``status`` when writing.
+    """
+    status = F.col("status")
+    good = status == GOOD
+    return parsed.where(status != SKIP).select(
+        "status",
+        number,
+        F.when(~good, F.col(record)).alias(record),
+        *[F.when(good, F.col(c)).alias(c) for c in PARSED_REVIEWS.fieldNames()],
+    )

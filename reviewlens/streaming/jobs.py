@@ -98,30 +98,31 @@ def start_load_reviews(
 ) -> StreamingQuery:
     """Parse arriving (record_no, record) rows into reviews and quarantine.
 
-    Good rows go to ``out_dir/reviews``, rejects with their record number to
-    ``out_dir/quarantine``, each micro-batch in its own folder.
+    Each micro-batch is parsed once and written to
+    ``out_dir/parsed/batch_id=<n>``, partitioned by outcome (``status=good``
+    typed reviews, ``status=reject`` record number and text).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = csv_records.parse_records(batch, keep=["record_no"]).persist()
-        try:
-            good = csv_records.good_reviews(parsed)
-            good.write.mode("overwrite").parquet(f"{out_dir}/reviews/{BATCH}={batch_id}")
-            bad = csv_records.rejects(parsed)
-            bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/{BATCH}={batch_id}")
-        finally:
-            parsed.unpersist()
+        outcome = csv_records.outcomes(csv_records.parse_records(batch, keep=["record_no"]))
+        outcome.write.mode("overwrite").partitionBy("status").parquet(f"{out_dir}/parsed/{BATCH}={batch_id}")
 
     return _start(records.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
+def _outcome(spark: SparkSession, out_dir: str, schema: T.StructType, status: str) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("status", T.StringType())])
+    versions = read_versions(spark, f"{out_dir}/parsed", full)
+    return versions.where(F.col("status") == status).select(*schema.fieldNames())
+
+
 def loaded_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_versions(spark, f"{out_dir}/reviews", PARSED_REVIEWS).drop(BATCH)
+    return _outcome(spark, out_dir, PARSED_REVIEWS, csv_records.GOOD)
 
 
 def quarantined_records(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("record_no", T.LongType()), T.StructField("record", T.StringType())])
-    return read_versions(spark, f"{out_dir}/quarantine", schema).drop(BATCH)
+    return _outcome(spark, out_dir, schema, csv_records.REJECT)
 
 
 # ---------------------------------------------------------- running means
