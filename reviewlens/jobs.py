@@ -91,4 +91,6 @@ JOBS = {
     "reviewer_activity": insights.reviewer_activity,
     "monthly_rating_trend": insights.monthly_rating_trend,
     "related_product_coverage": insights.related_product_coverage,
+    "review_length_by_rating": insights.review_length_by_rating,
+    "price_band_summary": insights.price_band_summary,
 }

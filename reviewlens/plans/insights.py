@@ -1,12 +1,13 @@
 """Further review-site reports: helpfulness, reviewer activity, monthly
-ratings and the coverage of related-product lists.  Each takes
-(spark, data_dir)."""
+ratings, related-product coverage, review length by rating and price
+bands.  Each takes (spark, data_dir)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import review_length
 from reviewlens.sources.tables import read_metadata, read_reviews
 
 # Helpfulness votes are written "[yes, total]".
@@ -98,3 +99,68 @@ def related_product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_product.select(
         "asin", "also_bought", "with_metadata", (F.col("with_metadata") / F.col("also_bought")).alias("share")
     )
+
+
+def review_length_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per star rating: reviews, mean length and approximate median and 90th
+    percentile of the length (U+0020 pieces, NULL text as '').
+
+    The percentiles come from a fixed-size quantile sketch per task (about
+    0.01% rank error), so the largest rating group never has to fit in one
+    task's memory.
+    """
+    reviews = read_reviews(spark, data_dir).where(F.col("overall").isNotNull())
+    lengths = reviews.select("overall", review_length("reviewText", nulls="empty").alias("length"))
+    quantiles = F.percentile_approx("length", [0.5, 0.9], 10000)
+    return (
+        lengths.groupBy("overall")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg("length").alias("avg_length"), quantiles.alias("q"))
+        .select(
+            "overall",
+            "reviews",
+            "avg_length",
+            F.col("q")[0].alias("median_length"),
+            F.col("q")[1].alias("p90_length"),
+        )
+    )
+
+
+# Upper bounds (exclusive) of the price bands, in dollars; the last band is open.
+PRICE_BANDS = [1.0, 3.0, 10.0]
+
+
+def price_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per price band: products, their reviews and mean rating.
+
+    Bands are [0, 1), [1, 3), [3, 10) and 10 or more dollars, over metadata
+    rows with a real, non-negative price; a product listed at prices in two
+    bands counts in both.  Reviews are reduced to one row per product
+    before meeting the price bands.
+    """
+    price = F.col("price")
+    band = F.when(price < PRICE_BANDS[0], F.lit("under 1"))
+    for low, high in zip(PRICE_BANDS, PRICE_BANDS[1:]):
+        band = band.when(price < high, F.lit(f"{low:g} to {high:g}"))
+    band = band.otherwise(F.lit(f"{PRICE_BANDS[-1]:g} or more"))
+    products = (
+        read_metadata(spark, data_dir)
+        .where(F.col("asin").isNotNull() & price.isNotNull() & ~F.isnan(price) & (price >= 0))
+        .select("asin", band.alias("band"))
+        .distinct()
+    )
+    per_product = (
+        read_reviews(spark, data_dir)
+        .where(F.col("asin").isNotNull())
+        .groupBy("asin")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.sum("overall").alias("rating_sum"),
+            F.count("overall").alias("rated"),
+        )
+    )
+    joined = products.join(per_product, "asin", "left")
+    return joined.groupBy("band").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
+    )
