@@ -118,3 +118,17 @@ def test_category_observations(spark):
     assert set(got) == {"Fiction", "Travel"}
     assert got["Fiction"][0] == 3 and got["Fiction"][1] == pytest.approx(1.0)
     assert got["Travel"] == (1, None)
+
+
+def test_grouped_moments_match_each_group(spark, odd):
+    reviews = spark.read.parquet(f"{odd}/book_reviews.parquet")
+    meta = spark.read.parquet(f"{odd}/book_meta.parquet")
+    obs = stats.price_length_observations(reviews, meta).withColumn(
+        "band", F.when(F.col("price") < 3, "low").otherwise("high")
+    )
+    grouped = {r.band: r for r in stats.moments(obs, by=["band"]).collect()}
+    for band, row in grouped.items():
+        alone = one(stats.moments(obs.where(F.col("band") == band)))
+        assert row.n == alone.n
+        assert row.sum_xy == pytest.approx(alone.sum_xy)
+        assert row.max_y == alone.max_y
