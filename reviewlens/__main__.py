@@ -3,10 +3,13 @@
     spark-submit --py-files reviewlens.zip -m reviewlens list
     python -m reviewlens run price_length_correlation --data /data/books --out /data/out/plc
     python -m reviewlens show top_k --data /data/books
+    python -m reviewlens ingest --reviews-csv /raw/reviews.csv --metadata-json /raw/meta.json --out /data/books
 
 ``run`` writes the job's result as Parquet to ``--out`` (replacing it);
-``show`` prints the first rows.  The session comes from the launcher's
-settings (master, memory, ``spark.checkpoint.dir``).
+``show`` prints the first rows; ``ingest`` turns delivered review CSV and
+metadata JSON-lines files into the data folder the jobs read.  The
+session comes from the launcher's settings (master, memory,
+``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reviewlens")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
+    ingest = sub.add_parser("ingest", help="build a data folder from delivered files")
+    ingest.add_argument("--reviews-csv", required=True)
+    ingest.add_argument("--metadata-json", required=True)
+    ingest.add_argument("--out", required=True)
     for name in ("run", "show"):
         p = sub.add_parser(name)
         p.add_argument("job", choices=sorted(JOBS))
@@ -36,6 +43,12 @@ def main(argv: list[str] | None = None) -> int:
             doc = (fn.__doc__ or "").strip().splitlines()
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
+    if args.command == "ingest":
+        from reviewlens.plans.loading import ingest_files
+
+        spark = build_session("reviewlens-ingest")
+        ingest_files(spark, args.reviews_csv, args.metadata_json, args.out)
+        return 0
     spark = build_session(f"reviewlens-{args.job}")
     result = JOBS[args.job](spark, args.data)
     if args.command == "run":

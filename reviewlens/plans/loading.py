@@ -163,3 +163,35 @@ def export_metadata_to_document_store(spark: SparkSession, data_dir: str) -> Dat
     out = f"{work_dir(spark, 'export_metadata_to_document_store')}/documents"
     sinks.write_documents(read_metadata(spark, data_dir), out)
     return sinks.read_documents(spark, out, METADATA)
+
+
+def ingest_files(spark: SparkSession, reviews_csv: str, metadata_json: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Turn delivered files into the data folder every job reads.
+
+    ``reviews_csv`` (CSV files with a header; the unnamed first column is
+    the row index) becomes ``out_dir/book_reviews.parquet`` and
+    ``metadata_json`` (JSON-lines files, loose legacy form allowed) becomes
+    ``out_dir/book_meta.parquet``.  Rows that do not fit the declared
+    types go to ``out_dir/quarantine/reviews`` and ``.../metadata``.  All
+    outputs are replaced on every run.  Returns (reviews, metadata).
+    """
+    from reviewlens.sources import files
+
+    reviews = files.read_review_csv(spark, reviews_csv)
+    corrupt = F.col(files.CORRUPT).isNotNull()
+    reviews.where(~corrupt).select(F.col("review_id").alias("row_id"), *REVIEWS.fieldNames()[1:]).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/book_reviews.parquet")
+    # Spark refuses a scan that reads only the corrupt-record column, so
+    # the row index (NULL when it did not parse) goes along with it.
+    reviews.where(corrupt).select("review_id", files.CORRUPT).write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine/reviews"
+    )
+    meta = files.read_metadata_json(spark, metadata_json)
+    bad = F.col(files.CORRUPT).isNotNull()
+    meta.where(~bad).select(*METADATA.fieldNames()).write.mode("overwrite").parquet(f"{out_dir}/book_meta.parquet")
+    meta.where(bad).select("source", files.CORRUPT).write.mode("overwrite").parquet(f"{out_dir}/quarantine/metadata")
+    return (
+        spark.read.schema(REVIEWS).parquet(f"{out_dir}/book_reviews.parquet"),
+        spark.read.schema(METADATA).parquet(f"{out_dir}/book_meta.parquet"),
+    )

@@ -52,3 +52,18 @@ def test_metadata_json(spark):
     assert good["P4"].title == "café"
     assert good["P1"].salesRank == {"Cell Phones & Accessories": 7}
     assert len(bad) == 1 and bad[0]._corrupt_record == "{'asin': 'P5', 'price':"
+
+
+def test_ingest_then_run_a_job(spark):
+    from reviewlens.__main__ import main
+    from reviewlens.plans import correlation
+
+    reviews = write(DIRTY_CSV, "reviews.csv")
+    meta = write(DIRTY_JSON, "meta.json")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "books")
+    assert main(["ingest", "--reviews-csv", reviews, "--metadata-json", meta, "--out", out]) == 0
+    assert spark.read.parquet(os.path.join(out, "book_reviews.parquet")).count() == 3
+    assert spark.read.parquet(os.path.join(out, "book_meta.parquet")).count() == 4
+    assert spark.read.parquet(os.path.join(out, "quarantine", "metadata")).count() == 1
+    row = correlation.price_length_correlation(spark, out).collect()[0]
+    assert row.n == 3
