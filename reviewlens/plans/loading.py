@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.session import work_dir
-from reviewlens.sources import csv_records, json_lines, sinks
+from reviewlens.sources import csv_records, files, json_lines, sinks
 from reviewlens.sources.schemas import METADATA, PARSED_REVIEWS, REVIEWS
 from reviewlens.sources.tables import read_meta_lines, read_metadata, read_review_lines, read_reviews, spread
 
@@ -175,8 +175,6 @@ def ingest_files(spark: SparkSession, reviews_csv: str, metadata_json: str, out_
     types go to ``out_dir/quarantine/reviews`` and ``.../metadata``.  All
     outputs are replaced on every run.  Returns (reviews, metadata).
     """
-    from reviewlens.sources import files
-
     reviews = files.read_review_csv(spark, reviews_csv)
     corrupt = F.col(files.CORRUPT).isNotNull()
     reviews.where(~corrupt).select(F.col("review_id").alias("row_id"), *REVIEWS.fieldNames()[1:]).write.mode(
