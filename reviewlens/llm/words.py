@@ -89,9 +89,10 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.
 
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) -> Words:
-    """Split texts (NULL counts as empty) at bytes outside ``word_bytes``.
+    """Split texts (NULL counts as empty) into runs of bytes of one kind.
 
-    ``lower`` turns A-Z into a-z first.
+    ``word_bytes`` gives each byte its kind; bytes of kind 0 (False) separate
+    words.  ``lower`` turns A-Z into a-z first.
     """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
@@ -102,16 +103,14 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) ->
     bounds = bounds - bounds[0]
     if lower:
         data = _LOWER[data]
-    inside = word_bytes[data]
+    kind = np.zeros(len(data) + 2, np.uint8)
+    kind[1:-1] = word_bytes[data]
     fresh = np.zeros(len(data) + 1, bool)
     fresh[bounds] = True
-    before = np.zeros(len(data) + 1, bool)
-    before[1:] = inside
-    begins = inside & (~before[:-1] | fresh[:-1])
-    start = np.flatnonzero(begins)
-    after = np.zeros(len(data) + 1, bool)
-    after[:-1] = inside
-    end = np.flatnonzero(inside & (~after[1:] | fresh[1:])) + 1
+    border = fresh | (kind[1:] != kind[:-1])
+    inside = kind[1:-1] > 0
+    start = np.flatnonzero(inside & border[:-1])
+    end = np.flatnonzero(inside & border[1:]) + 1
     length = end - start
     at = np.cumsum(length) - length
     place = np.arange(int(length.sum())) - np.repeat(at, length)
