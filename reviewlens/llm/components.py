@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         "components",
     )
     state = None
-    for _ in range(max_rounds):
+    for _ in range(max_rounds if current.take(1) else 0):
         both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
         nearest = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), "components")
         larger = stored(_point_to_smallest(both.where("other > node"), nearest).distinct(), "components")
@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
             break
         state = now
     else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        if state:
+            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     linked = current.select("node", F.col("other").alias("component"))
     roots = current.select(F.col("other").alias("node"), F.col("other").alias("component"))
     alone = nodes.select("node", F.col("node").alias("component"))
