@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm.store import without_ids
 from reviewlens.llm.words import ALPHANUMERIC, Spans, chunks, split_words
 
 HITS = "doc_id long, n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
@@ -248,10 +249,9 @@ def decontaminated(
     passages of at least so many words are then cut out of their texts.
     """
     hits = benchmark_passages(docs, items, window)
-    gone = hits.where(contaminated(min_share)).select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti")
+    kept = without_ids(docs, hits.where(contaminated(min_share)))
     if cut_words is None:
-        return kept.select(*docs.columns)
+        return kept
     long = hits.select("doc_id", F.filter("spans", lambda s: s.stop - s.start >= cut_words).alias("spans"))
     kept = kept.join(long.where(F.size("spans") > 0), "doc_id", "left").select(*docs.columns, "spans")
     return kept.mapInArrow(_cut, docs.schema)

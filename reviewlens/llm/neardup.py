@@ -11,10 +11,13 @@ between two documents with a probability equal to their Jaccard similarity.
 2. Classes that agree in a band are candidates.  Every class is first linked
    to the smallest class of the bands it shares most often, which costs one
    pair per class and joins the members of a group of copies.
-3. Only bands that still hold classes of different groups are then searched
-   for further pairs, so no link between separate groups is lost and no group
-   is ever expanded into all of its pairs.
-4. Each candidate link is confirmed on the full sets.
+3. Classes left over are linked to one member, picked by hash, of each band
+   that they share with another group; copies that differ too much from the
+   smallest one join their group here.
+4. Only bands that still hold classes of different groups are then searched
+   for all pairs between those, so no link between separate groups is lost and
+   no group is ever expanded into all of its pairs.
+5. Each candidate link is confirmed on the full sets.
 
 Two classes of similarity 0.8 share a band with probability 0.99999
 (40 bands of six values).
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
-from reviewlens.llm.store import stored
+from reviewlens.llm.store import stored, told_apart
 from reviewlens.llm.words import NOT_BLANK, U64, Spans, Words, chunks, long_column, mix, powers, split_words
 
 BANDS = 40
@@ -185,8 +188,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     plausible = F.expr(_plausible(percent))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
-        texts = stored(docs.join(wanted, "doc_id", "left_semi"), "neardup")
+        wanted = stored(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct(), "neardup")
+        texts = stored(told_apart(docs, wanted)[0].join(wanted, "doc_id", "left_semi"), "neardup")
         left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
         right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
         both = pairs.join(left, "left").join(right, "right")
@@ -199,13 +202,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select(F.col("hub").alias("left"), F.col("class").alias("right"))
     )
     links = confirmed(stored(pairs, "neardup"))
-    groups = stored(connected_components(links), "neardup")
 
-    # Bands whose members are still in different groups, and the pairs between those.
-    placed = members.select("band", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
-    placed = stored(placed.withColumn("component", F.coalesce("component", "class")), "neardup")
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    rest = stored(placed.join(open_bands.select("band"), "band").join(traits, "class"), "neardup")
+    def separate() -> DataFrame:
+        """Members of the bands that hold classes of different groups."""
+        groups = connected_components(links).withColumnRenamed("node", "class")
+        placed = members.select("band", "class").join(stored(groups, "neardup"), "class", "left")
+        placed = stored(placed.withColumn("component", F.coalesce("component", "class")), "neardup")
+        several = placed.groupBy("band").agg(
+            F.min("component").alias("least"),
+            F.max("component").alias("most"),
+            F.min(F.struct(F.xxhash64("class", "band"), "class", "component")).alias("picked"),
+        )
+        several = stored(several.where("least < most").select("band", "picked.class", "picked.component"), "neardup")
+        rest = placed.join(several.select("band", F.struct("class", "component").alias("picked")), "band")
+        return stored(rest.join(traits, "class"), "neardup")
+
+    rest = separate()
+    picked = rest.where("component <> picked.component").select("class", "n_shingles", "sketch", F.col("picked.class").alias("other"))
+    pairs = (
+        picked.distinct()
+        .alias("l")
+        .join(traits.withColumnRenamed("class", "other").alias("r"), "other")
+        .where(plausible)
+        .select(F.least("l.class", "other").alias("left"), F.greatest("l.class", "other").alias("right"))
+        .distinct()
+    )
+    links = stored(links.unionByName(confirmed(stored(pairs, "neardup"))), "neardup")
+
+    rest = separate()
     pairs = (
         rest.alias("l")
         .join(rest.alias("r"), "band")
@@ -213,7 +237,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select(F.col("l.class").alias("left"), F.col("r.class").alias("right"))
         .distinct()
     )
-    links = links.unionByName(confirmed(stored(pairs, "neardup")))
+    links = stored(links.unionByName(confirmed(stored(pairs, "neardup"))), "neardup")
     groups = stored(connected_components(links), "neardup")
 
     found = (

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.store import stored
+from reviewlens.llm.store import stored, told_apart
 from reviewlens.llm.words import NOT_BLANK, Spans, chunks, long_column, sliding_min, split_words
 
 RUNS = "doc_id long, half long, run long, low int, high int"
@@ -131,7 +131,8 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("low", "high", "half")).alias("runs"))
     )
-    windows = stored(docs.join(open_runs, "doc_id").mapInArrow(_extended(length), WINDOWS), "repeats")
+    open_runs = stored(open_runs, "repeats")
+    windows = stored(told_apart(docs, open_runs)[0].join(open_runs, "doc_id").mapInArrow(_extended(length), WINDOWS), "repeats")
     earliest = stored(
         windows.groupBy("half", "passage")
         .agg(F.min("doc_id").alias("origin"), F.max("doc_id").alias("last"))
@@ -168,7 +169,12 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInArrow(_kept, "doc_id long, n_words long, n_removed long, text string")
+    spans = stored(spans, "repeats")
+    some, rest = told_apart(docs, spans)
+    some = some.join(spans, "doc_id", "left")
+    rest = rest.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    columns = "doc_id long, n_words long, n_removed long, text string"
+    return some.mapInArrow(_kept, columns).unionByName(rest.mapInArrow(_kept, columns))
 
 
 def repeated_passages(spark, data_dir: str) -> DataFrame:

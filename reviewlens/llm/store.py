@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewlens.session import work_dir
 
@@ -18,3 +19,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Values of the id hash by which documents are told apart before a join: a
+# table of them takes a few megabytes however many ids there are.
+ID_BUCKETS = 1 << 20
+
+
+def told_apart(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(some, rest): ``rest`` holds no row whose doc_id is in ``ids``.
+
+    Joining only ``some`` with ``ids`` spares shuffling the texts of the rest.
+    The buckets of the ids are broadcast, at most ``ID_BUCKETS`` numbers; with
+    so many ids that they fill them all, ``some`` is the whole table.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BUCKETS))
+    buckets = F.broadcast(ids.select(bucket.alias("_bucket")).distinct())
+    return tuple(docs.join(buckets, bucket == F.col("_bucket"), how) for how in ("left_semi", "left_anti"))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``ids``; NULL ids stay."""
+    ids = stored(ids.select("doc_id").distinct(), "ids")
+    some, rest = told_apart(docs, ids)
+    return rest.unionByName(some.join(ids, "doc_id", "left_anti").select(*docs.columns))
