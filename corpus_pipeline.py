@@ -17,14 +17,14 @@ from reviewlens.llm.neardup import near_duplicates
 from reviewlens.llm.packing import VOCABULARY, packed, token_pieces
 from reviewlens.llm.pii import masked
 from reviewlens.llm.quality import quality_scores
-from reviewlens.llm.store import stored
+from reviewlens.llm.store import stored, without_ids
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from ``labels``, accepts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scores = quality_scores(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    return docs.join(scores.where("score < 0.5").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, scores.where("score < 0.5"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,8 +32,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Documents without words are duplicates of nothing and stay.
     """
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
