@@ -17,8 +17,9 @@ import re
 import sys
 import types
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -34,21 +35,22 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECES + ", sequence_id long, offset long"
 # Documents packed together by one task.
 GROUP_DOCUMENTS = 50_000
-# Words whose tokens a worker remembers, at about 200 bytes each.
-CACHED_WORDS = 800_000
+# Entries that a worker remembers, at about 150 bytes each: stems are dear to
+# tokenize, whole words cheap to put together.
+CACHED_STEMS, CACHED_WORDS = 1_500_000, 500_000
 # Latin letters, then ASCII punctuation: the vocabulary's splitting rule cuts
 # such a word exactly there, so both parts can be looked up on their own.
 _LETTERS_THEN_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _remembered(path: str) -> tuple:
-    """The tokenizer and its word cache, kept while the worker process lives."""
+    """The tokenizer, its stems and its words, kept while the worker process lives."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     kept = sys.modules.setdefault("_packing_worker", types.ModuleType("_packing_worker")).__dict__
     if path not in kept:
-        kept[path] = (Tokenizer.from_file(path), {})
+        kept[path] = (Tokenizer.from_file(path), {}, {})
     return kept[path]
 
 
@@ -60,30 +62,29 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self._tokenizer, self._known = _remembered(path)
+        self._tokenizer, self._stems, self._words = _remembered(path)
 
-    def _learn(self, keys: set) -> None:
-        """Tokenize ``keys`` (str) that aren't known yet."""
-        keys = [k for k in keys if k not in self._known]
-        for some in batched(keys, 2_000):
+    def _learn(self, keys: set[str]) -> None:
+        """Tokenize the stems that aren't known yet."""
+        for some in batched(keys.difference(self._stems), 2_000):
             for key, found in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self._known[key] = np.array(found.ids, "<u4").tobytes()
+                self._stems[key] = array("I", found.ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each UTF-8 text."""
+        """32-bit ids of each UTF-8 text, in this machine's (little-endian) order."""
         split = [text.split() for text in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        fresh = set().union(*split).difference(self._known)
+        for cache, limit in ((self._stems, CACHED_STEMS), (self._words, CACHED_WORDS)):
+            if len(cache) > limit:
+                cache.clear()
+        stems, words = self._stems, self._words
         parts = {}
-        for word in fresh:
+        for word in set(filterfalse(words.__contains__, chain.from_iterable(split))):
             plain = _LETTERS_THEN_MARKS.fullmatch(text := word.decode("utf-8", "replace"))
             parts[word] = (plain[1].lower(), plain[2]) if plain else (text, "")
         self._learn({part for both in parts.values() for part in both})
-        known = self._known
         for word, (letters, marks) in parts.items():
-            known[word] = known[letters] + known[marks]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+            words[word] = stems[letters] + stems[marks]
+        return [b"".join(map(words.__getitem__, found)) for found in split]
 
 
 def _pieces(path: str, capacity: int, end_id: int, with_ids: bool):
