@@ -23,8 +23,9 @@ def positive_price(c) -> Column:
 
 
 def clamp_unit(r: Column) -> Column:
-    """Keep a correlation inside [-1, 1] against last-bit rounding."""
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    """Keep a correlation inside [-1, 1] against last-bit rounding; NULL and
+    NaN (an infinite value, or a variance too small to hold) give NULL."""
+    return F.when(real_number(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson_agg(x, y) -> Column:

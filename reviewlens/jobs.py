@@ -93,4 +93,5 @@ JOBS = {
     "related_product_coverage": insights.related_product_coverage,
     "review_length_by_rating": insights.review_length_by_rating,
     "price_band_summary": insights.price_band_summary,
+    "reviewer_rating_bias": insights.reviewer_rating_bias,
 }

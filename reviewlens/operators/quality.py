@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.session import stored
+
 
 def dedupe_first(df: DataFrame, order_key: str, value_columns: list[str] | None = None) -> DataFrame:
     """Keep, from each set of copies, the row with the smallest ``order_key``.
@@ -26,10 +28,10 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, columns: list[str]) -
     """Rows of ``child`` whose non-NULL ``key`` matches no ``parent`` row.
 
     A left-anti join; the parent side is reduced to its distinct keys
-    first.  Adaptive execution broadcasts the key set when it is small and
-    splits a skewed child partition otherwise.
+    first and stored.  Adaptive execution broadcasts the key set when it is
+    small and splits a skewed child partition otherwise.
     """
-    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = stored(parent.select(key).where(F.col(key).isNotNull()).distinct(), "keys")
     return child.where(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*columns)
 
 
@@ -40,7 +42,8 @@ def comparable(c: Column, dtype: T.DataType) -> Column:
         entries = F.map_entries(c)
         return F.array_sort(entries)
     if isinstance(dtype, T.StructType):
-        return F.struct(*[comparable(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
+        fields = F.struct(*[comparable(c.getField(f.name), f.dataType).alias(f.name) for f in dtype.fields])
+        return F.when(c.isNotNull(), fields)
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.MapType, T.StructType)):
         return F.transform(c, lambda e: comparable(e, dtype.elementType))
     return c

@@ -14,9 +14,9 @@ shuffle, so a word present in every product, or a product holding a large
 share of all reviews, sends one combined row per map task instead of one
 row per occurrence.  Per-key figures are joined back rather than computed
 with ``Window.partitionBy``: a window would pull every row of a hot key
-into one task, while adaptive execution can split a skewed join.  Callers
-that derive several tables from the counts should materialise them once
-(``checkpoint`` or a written table) so the reviews are tokenised once.
+into one task.  Adaptive execution splits a hot key of a join if neither side
+is an aggregate, so the per-key figures are stored before they are joined, and
+callers pass term counts that are stored as well (:func:`stored_counts`).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import ASCII_WORD, ascii_words
+from reviewlens.session import stored
 
 
 def word_occurrences(reviews: DataFrame, text: str = "reviewText", pattern: str = ASCII_WORD) -> DataFrame:
@@ -49,14 +50,14 @@ def term_counts(reviews: DataFrame, text: str = "reviewText", pattern: str = ASC
     )
 
 
-def distinct_pairs(counts: DataFrame) -> DataFrame:
-    """(term, asin): each word once per product that contains it.
+def stored_counts(reviews: DataFrame) -> DataFrame:
+    """:func:`term_counts`, written once: the reviews are tokenised once."""
+    return stored(term_counts(reviews), "term_counts")
 
-    The ``count > 0`` condition holds for every pair; it keeps the count
-    column in this branch so that its shuffle of the counts is shared with
-    the other branches of a query (see :func:`document_frequency`).
-    """
-    return counts.where(F.col("count") > 0).select("term", "asin")
+
+def distinct_pairs(counts: DataFrame) -> DataFrame:
+    """(term, asin): each word once per product that contains it."""
+    return counts.select("term", "asin")
 
 
 def product_totals(counts: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def product_totals(counts: DataFrame) -> DataFrame:
 
 def with_product_total(counts: DataFrame) -> DataFrame:
     """(asin, term, count, total): each count beside its product's total."""
-    return counts.join(product_totals(counts), "asin")
+    return counts.join(stored(product_totals(counts), "product_totals"), "asin")
 
 
 def term_frequency(counts: DataFrame) -> DataFrame:
@@ -77,14 +78,8 @@ def term_frequency(counts: DataFrame) -> DataFrame:
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
-    """(term, doc_freq): number of products whose reviews contain the term.
-
-    Written as a sum over ``count > 0`` so that the ``count`` column stays
-    in this branch: its plan below the aggregate is then the same as the tf
-    branch's, and Spark reuses one shuffle of the counts, tokenising the
-    reviews once per query.
-    """
-    return counts.groupBy("term").agg(F.sum((F.col("count") > 0).cast("long")).alias("doc_freq"))
+    """(term, doc_freq): number of products whose reviews contain the term."""
+    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
 
 
 def document_count(counts: DataFrame) -> Column:
@@ -93,11 +88,7 @@ def document_count(counts: DataFrame) -> Column:
     Spark runs it once and substitutes the value, so N stays lazy and no
     one-row join is needed.
     """
-    totals = product_totals(counts)
-    # Filtering on the total keeps this plan's shuffle of the counts equal
-    # to the tf branch's, so the subquery reuses it instead of tokenising
-    # the reviews again.
-    return totals.where(F.col("total") > 0).agg(F.count(F.lit(1))).scalar()
+    return counts.select("asin").distinct().agg(F.count(F.lit(1))).scalar()
 
 
 def inverse_document_frequency(counts: DataFrame) -> DataFrame:
@@ -113,16 +104,16 @@ def inverse_document_frequency(counts: DataFrame) -> DataFrame:
 
 def pair_document_frequency(counts: DataFrame) -> DataFrame:
     """(term, asin, doc_freq, idf): the term's figures beside each of its pairs."""
-    idf = inverse_document_frequency(counts).select("term", "doc_freq", "idf")
+    idf = stored(inverse_document_frequency(counts).select("term", "doc_freq", "idf"), "idf")
     return distinct_pairs(counts).join(idf, "term").select("term", "asin", "doc_freq", "idf")
 
 
 def tfidf(counts: DataFrame) -> DataFrame:
     """(asin, term, tf, doc_freq, idf, tfidf), one row per (asin, term)."""
-    idf = inverse_document_frequency(counts).select("term", "doc_freq", "idf")
+    idf = stored(inverse_document_frequency(counts).select("term", "doc_freq", "idf"), "idf")
+    tf = stored(term_frequency(counts), "term_frequency")
     return (
-        term_frequency(counts)
-        .join(idf, "term")
+        tf.join(idf, "term")
         .select(
             "asin",
             "term",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import review_length
+from reviewlens.session import stored
 from reviewlens.sources.tables import read_metadata, read_reviews
 
 # Helpfulness votes are written "[yes, total]".
@@ -91,7 +92,7 @@ def related_product_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("bought").isNotNull()
     ).distinct()
     known = meta.select(F.col("asin").alias("bought")).distinct().withColumn("known", F.lit(True))
-    flagged = pairs.join(known, "bought", "left")
+    flagged = stored(pairs, "also_bought").join(stored(known, "known_products"), "bought", "left")
     per_product = flagged.groupBy("asin").agg(
         F.count(F.lit(1)).alias("also_bought"),
         F.count("known").alias("with_metadata"),
@@ -164,3 +165,27 @@ def price_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
         F.try_divide(F.sum("rating_sum"), F.sum("rated")).alias("avg_rating"),
     )
+
+
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers who rate more kindly (above 0) or harshly than others.
+
+    (reviewerID, reviews, bias) for reviewers of at least five rated reviews:
+    bias is the mean, over these, of the rating minus the product's mean
+    rating.  Ratings are summed per reviewer and product before they meet the
+    product means, so a busy reviewer or product costs few rows.
+    """
+    rated = read_reviews(spark, data_dir).where(F.col("asin").isNotNull() & F.col("overall").isNotNull())
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("overall").alias("total")]
+    means = rated.groupBy("asin").agg(F.avg("overall").alias("mean"))
+    own = rated.where(F.col("reviewerID").isNotNull()).groupBy("reviewerID", "asin").agg(*sums)
+    return (
+        stored(own, "reviewer_ratings")
+        .join(stored(means, "product_means"), "asin")
+        .groupBy("reviewerID")
+        .agg(
+            F.sum("n").alias("reviews"),
+            (F.sum(F.col("total") - F.col("n") * F.col("mean")) / F.sum("n")).alias("bias"),
+        )
+        .where(F.col("reviews") >= 5)
+    )

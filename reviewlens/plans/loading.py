@@ -1,8 +1,8 @@
 """Load jobs: raw deliveries into typed tables, extracts and serving copies.
 
-Each takes (spark, data_dir).  Jobs that write put their output in a fresh
-folder below the shared folder (``spark.checkpoint.dir``) and return what
-they wrote, read back.  The library functions they call take explicit
+Each takes (spark, data_dir).  Jobs that write put their output below the
+shared folder (``spark.checkpoint.dir``) and return what they wrote, read
+back; the two loads replace their table on every run.  The library functions they call take explicit
 destinations, so a production run points them at its own tables.
 """
 
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.session import work_dir
+from reviewlens.session import job_dir, stored, work_dir
 from reviewlens.sources import csv_records, files, json_lines, sinks
 from reviewlens.sources.schemas import METADATA, PARSED_REVIEWS, REVIEWS
-from reviewlens.sources.tables import read_meta_lines, read_metadata, read_review_lines, read_reviews, spread
+from reviewlens.sources.tables import read_meta_lines, read_metadata, read_review_lines, read_reviews
 
 QUARANTINE_RECORDS = T.StructType(
     [T.StructField("record_no", T.LongType()), T.StructField("record", T.StringType())]
@@ -74,22 +74,22 @@ def load_metadata(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_review_lines(spark, data_dir), "record_no")
+    return read_review_lines(spark, data_dir)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_meta_lines(spark, data_dir), "line_no")
+    return read_meta_lines(spark, data_dir)
 
 
 def load_reviews_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed reviews parsed from the raw CSV delivery; rejects are quarantined."""
-    reviews, _ = load_reviews(spark, _records(spark, data_dir), work_dir(spark, "load_reviews_table"))
+    reviews, _ = load_reviews(spark, _records(spark, data_dir), job_dir(spark, "load_reviews_table", data_dir))
     return reviews
 
 
 def load_metadata_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested product table parsed from the loose-JSON delivery; bad lines quarantined."""
-    meta, _ = load_metadata(spark, _lines(spark, data_dir), work_dir(spark, "load_metadata_table"))
+    meta, _ = load_metadata(spark, _lines(spark, data_dir), job_dir(spark, "load_metadata_table", data_dir))
     return meta
 
 
@@ -171,21 +171,19 @@ def ingest_files(spark: SparkSession, reviews_csv: str, metadata_json: str, out_
     ``reviews_csv`` (CSV files with a header; the unnamed first column is
     the row index) becomes ``out_dir/book_reviews.parquet`` and
     ``metadata_json`` (JSON-lines files, loose legacy form allowed) becomes
-    ``out_dir/book_meta.parquet``.  Rows that do not fit the declared
-    types go to ``out_dir/quarantine/reviews`` and ``.../metadata``.  All
-    outputs are replaced on every run.  Returns (reviews, metadata).
+    ``out_dir/book_meta.parquet``, by the rules of :func:`load_reviews` and
+    :func:`load_metadata`.  What doesn't parse goes, as delivered, to
+    ``out_dir/quarantine/reviews`` and ``.../metadata``: every record is in
+    one place or the other.  Each delivery is parsed once.  All outputs are
+    replaced on every run.  Returns (reviews, metadata).
     """
-    reviews = files.read_review_csv(spark, reviews_csv)
-    corrupt = F.col(files.CORRUPT).isNotNull()
-    reviews.where(~corrupt).select(F.col("review_id").alias("row_id"), *REVIEWS.fieldNames()[1:]).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/book_reviews.parquet")
-    # Spark refuses a scan that reads only the corrupt-record column, so
-    # the row index (NULL when it did not parse) goes along with it.
-    reviews.where(corrupt).select("review_id", files.CORRUPT).write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine/reviews"
-    )
-    meta = files.read_metadata_json(spark, metadata_json)
+    records = csv_records.parse_records(files.read_review_records(spark, reviews_csv), keep=["source"])
+    records = stored(csv_records.outcomes(records, number="source"), "ingest_reviews")
+    good = F.col("status") == csv_records.GOOD
+    reviews = records.where(good).select(F.col("review_id").alias("row_id"), *REVIEWS.fieldNames()[1:])
+    reviews.write.mode("overwrite").parquet(f"{out_dir}/book_reviews.parquet")
+    records.where(~good).select("source", "record").write.mode("overwrite").parquet(f"{out_dir}/quarantine/reviews")
+    meta = stored(files.read_metadata_json(spark, metadata_json), "ingest_metadata")
     bad = F.col(files.CORRUPT).isNotNull()
     meta.where(~bad).select(*METADATA.fieldNames()).write.mode("overwrite").parquet(f"{out_dir}/book_meta.parquet")
     meta.where(bad).select("source", files.CORRUPT).write.mode("overwrite").parquet(f"{out_dir}/quarantine/metadata")

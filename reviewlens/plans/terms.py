@@ -10,20 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import ascii_words, split_non_word
+from reviewlens.functions.text import ASCII_WORD, ascii_words, split_non_word
 from reviewlens.operators import ordering, tfidf
 from reviewlens.session import work_dir
-from reviewlens.sources.tables import read_reviews, spread
+from reviewlens.sources.tables import read_reviews
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_reviews(spark, data_dir), "row_id")
+    return read_reviews(spark, data_dir)
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.term_counts(_reviews(spark, data_dir))
 
 
+def _stored_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tfidf.stored_counts(_reviews(spark, data_dir))
+
+
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word occurrence: (row_id, asin, pos, word)."""
     return tfidf.word_occurrences(_reviews(spark, data_dir))
@@ -36,12 +40,12 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """(asin, term, tf): each word's share of its product's words."""
-    return tfidf.term_frequency(_counts(spark, data_dir))
+    return tfidf.term_frequency(_stored_counts(spark, data_dir))
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, doc_freq, num_docs, idf) with idf = ln(N / doc_freq)."""
-    return tfidf.inverse_document_frequency(_counts(spark, data_dir))
+    return tfidf.inverse_document_frequency(_stored_counts(spark, data_dir))
 
 
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,29 +55,29 @@ def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """(documents): products whose reviews hold at least one word (N)."""
-    counts = _counts(spark, data_dir)
-    return counts.agg(F.count_distinct("asin").alias("documents"))
+    worded = read_reviews(spark, data_dir).where(F.col("reviewText").rlike(ASCII_WORD))
+    return worded.agg(F.count_distinct("asin").alias("documents"))
 
 
 def window_partition_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """(asin, term, count, total): each count beside its product's word total."""
-    return tfidf.with_product_total(_counts(spark, data_dir)).select("asin", "term", "count", "total")
+    return tfidf.with_product_total(_stored_counts(spark, data_dir)).select("asin", "term", "count", "total")
 
 
 def window_partition_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, asin, doc_freq): each pair beside the number of products with the word."""
-    return tfidf.pair_document_frequency(_counts(spark, data_dir)).select("term", "asin", "doc_freq")
+    return tfidf.pair_document_frequency(_stored_counts(spark, data_dir)).select("term", "asin", "doc_freq")
 
 
 def log_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """(term, log_ratio) = ln(N / doc_freq)."""
-    idf = tfidf.inverse_document_frequency(_counts(spark, data_dir))
+    idf = tfidf.inverse_document_frequency(_stored_counts(spark, data_dir))
     return idf.select("term", F.col("idf").alias("log_ratio"))
 
 
 def join_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequencies joined to per-pair document frequencies on (asin, term)."""
-    counts = _counts(spark, data_dir)
+    counts = _stored_counts(spark, data_dir)
     tf = tfidf.term_frequency(counts)
     df = tfidf.pair_document_frequency(counts)
     return tf.join(df, ["asin", "term"], "inner").select("asin", "term", "tf", "doc_freq", "idf")
@@ -82,10 +86,9 @@ def join_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact TF-IDF of every (product, word), written as a table and read back.
 
-    The tf, document-frequency and N branches share one shuffle of the
-    term counts, so the reviews are tokenised once.
+    The reviews are tokenised once, into stored term counts.
     """
-    counts = _counts(spark, data_dir)
+    counts = _stored_counts(spark, data_dir)
     out = work_dir(spark, "exact_tfidf")
     tfidf.tfidf(counts).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -97,29 +100,33 @@ def _rounded(c: str):
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 (asin, term) pairs with the highest TF-IDF (rounded to 6 places)."""
-    scores = tfidf.tfidf(_counts(spark, data_dir))
+    scores = tfidf.tfidf(_stored_counts(spark, data_dir))
     best = ordering.top_k(scores, 20, [_rounded("tfidf").desc(), F.col("asin"), F.col("term")])
     return best.select("rank", "asin", "term", "tf", "doc_freq", "idf", "tfidf")
 
 
 def top_terms_by_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent (asin, term) pairs with their term frequency."""
-    counts = _counts(spark, data_dir)
-    scored = tfidf.with_product_total(counts).withColumn("tf", F.col("count") / F.col("total"))
-    best = ordering.top_k(scored, 20, [F.col("count").desc(), F.col("asin"), F.col("term")])
-    return best.select("rank", "asin", "term", "count", "tf")
+    counts = _stored_counts(spark, data_dir)
+    best = ordering.top_k(counts, 20, [F.col("count").desc(), F.col("asin"), F.col("term")])
+    # Only the products of these 20 rows need a total.
+    totals = tfidf.product_totals(counts.join(F.broadcast(best.select("asin").distinct()), "asin", "left_semi"))
+    return best.join(totals, "asin").select("rank", "asin", "term", "count", (F.col("count") / F.col("total")).alias("tf"))
 
 
 def top_terms_by_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 (term, asin) pairs whose term is rarest across products."""
-    pairs = tfidf.pair_document_frequency(_counts(spark, data_dir))
+    counts = _stored_counts(spark, data_dir)
+    # Every term has a pair, so the first 20 pairs belong to the first 20 terms.
+    terms = tfidf.inverse_document_frequency(counts).orderBy(_rounded("idf").desc(), "term").limit(20)
+    pairs = tfidf.distinct_pairs(counts).join(F.broadcast(terms), "term")
     best = ordering.top_k(pairs, 20, [_rounded("idf").desc(), F.col("term"), F.col("asin")])
     return best.select("rank", "term", "asin", "doc_freq", "idf")
 
 
 def top_terms_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most distinctive words of each product by TF-IDF."""
-    scores = tfidf.tfidf(_counts(spark, data_dir))
+    scores = tfidf.tfidf(_stored_counts(spark, data_dir))
     best = ordering.top_k_per_group(scores, 10, ["asin"], [_rounded("tfidf").desc(), F.col("term")])
     return best.select("asin", "rank", "term", "tfidf")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution (runtime broadcast
 # decisions from measured sizes, skew-join splitting, partition coalescing),
@@ -61,3 +62,25 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/reviewlens/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder that ``job`` keeps for ``data_dir`` from run to run.
+
+    A load replaces its table there, and a stream finds its checkpoint.  It
+    lies below ``spark.checkpoint.dir``; without that setting it lasts as long
+    as the session's own shared folder.
+    """
+    base = (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
+    return f"{base}/reviewlens/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the shared folder and read it back.
+
+    Adaptive execution splits a hot key of a join only if both sides come
+    straight from a scan and a shuffle; storing an aggregate first makes it so.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.sources import json_lines
-from reviewlens.sources.schemas import PARSED_REVIEWS
 
 CORRUPT = "_corrupt_record"
 
-# Review CSV files: a header line, fields quoted with " and a doubled quote
-# inside a quoted field; quoted fields may span lines; spaces are data.
+# Review CSV files: fields quoted with " and a doubled quote inside a quoted
+# field; quoted fields may span lines; spaces are data.
 REVIEW_CSV = {
-    "header": "true",
+    "header": "false",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -31,18 +30,21 @@ REVIEW_CSV = {
 }
 
 
-def read_review_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Typed reviews from CSV files, plus ``_corrupt_record`` for rows whose
-    values do not fit the declared types (those rows have NULL fields).
+def read_review_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """(source, record): the records of CSV files as delivered, header included.
 
-    ``multiline`` lets quoted fields hold line breaks; it reads each file
-    in one task, so deliver many files for a parallel read.  Without it
-    the files are split by size, which is only safe when no field holds a
-    line break.
+    The reader is told to expect a single column, so it keeps the text of
+    every record that has more; the typed columns are then cut out by
+    :mod:`reviewlens.sources.csv_records`.  ``multiline`` lets quoted fields
+    hold line breaks; it reads each file in one task, so deliver many files
+    for a parallel read.  Without it the files are split by size, which is
+    only safe when no field holds a line break.
     """
-    schema = T.StructType(list(PARSED_REVIEWS.fields) + [T.StructField(CORRUPT, T.StringType())])
-    reader = spark.read.schema(schema).options(**REVIEW_CSV)
-    return reader.option("multiLine", "true" if multiline else "false").csv(path)
+    schema = T.StructType([T.StructField("only", T.StringType()), T.StructField(CORRUPT, T.StringType())])
+    reader = spark.read.schema(schema).options(**REVIEW_CSV).option("multiLine", "true" if multiline else "false")
+    return reader.csv(path).select(
+        F.input_file_name().alias("source"), F.coalesce(CORRUPT, "only", F.lit("")).alias("record")
+    )
 
 
 def read_metadata_json(spark: SparkSession, path: str, loose: bool = True) -> DataFrame:

@@ -34,17 +34,3 @@ def read_meta_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review delivery, one CSV record per row (``review_lines``)."""
     return read_table(spark, data_dir, "review_lines", schemas.REVIEW_LINES)
-
-
-def spread(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Give a scan at least one partition per core before heavy row work.
-
-    Large inputs already arrive in many splits and are returned untouched,
-    so no shuffle is added at scale. A small input stored as a single
-    row group would otherwise tokenise on one core; it is hash-partitioned
-    on ``key`` (deterministic on retry) or round-robin.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)

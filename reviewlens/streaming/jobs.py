@@ -23,17 +23,16 @@ provider.  The number of state partitions is fixed by
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewlens.functions.text import ascii_words, review_length
-from reviewlens.operators import stats
+from reviewlens.operators import quality, stats
 from reviewlens.sources import csv_records
 from reviewlens.sources.schemas import PARSED_REVIEWS, REVIEW_VALUE_COLUMNS, REVIEWS
 
@@ -75,7 +74,12 @@ def versioned_writer(path: str) -> Callable[[DataFrame, int], None]:
 def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All written micro-batches of a versioned sink, with their batch_id."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).option("basePath", path).parquet(path)
+    try:
+        return spark.read.schema(full).option("basePath", path).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], full)  # before the first batch
 
 
 def latest_by_key(versions: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -227,59 +231,32 @@ def current_document_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ dedupe
 
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest row of a set of copies the first time it is seen."""
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        row = pdf.loc[[pdf["row_id"].idxmin()]]
-        if best is None or row["row_id"].iloc[0] < best["row_id"].iloc[0]:
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield best[REVIEWS.fieldNames()]
+DIGEST = T.StructField("_digest", T.StringType())
 
 
 def start_dedupe_reviews(
-    reviews: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str | None = None,
-    earliest_copy: bool = True,
+    reviews: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
     """Pass arriving reviews on, dropping copies of reviews already seen.
 
-    Copies share every column but row_id.  Rows are keyed by a SHA-256
-    digest of those columns (NULL and '' kept apart), so the state holds
-    one small entry per distinct review rather than its text.  Output goes
-    to a file sink (append only, exactly once).
-
-    Copies in different micro-batches are told apart by arrival; copies
-    inside one micro-batch need a choice.  With ``earliest_copy`` the copy
-    with the smallest row_id is kept, by a pandas state function per
-    digest (exact, but one Python call per distinct review).  Without it
-    Spark's own streaming ``dropDuplicates`` keeps whichever copy it meets
-    first, entirely in the JVM.
+    Copies share every column but row_id.  Of the copies in one micro-batch
+    the smallest row_id stays; those that an earlier batch wrote are found by
+    a SHA-256 digest of their columns (NULL and '' kept apart), which is
+    stored beside each review.
     """
     digest = F.sha2(F.to_json(F.struct(*REVIEW_VALUE_COLUMNS)), 256)
-    keyed = reviews.withColumn("_digest", digest)
-    if earliest_copy:
-        kept = keyed.groupBy("_digest").applyInPandasWithState(
-            _first_arrival, REVIEWS, _SEEN, "append", GroupStateTimeout.NoTimeout
-        )
-    else:
-        kept = keyed.dropDuplicates(["_digest"]).select(*REVIEWS.fieldNames())
-    writer = kept.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-    return _start(writer, checkpoint, available_now, interval)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = quality.dedupe_first(batch, "row_id").withColumn(DIGEST.name, digest)
+        seen = read_versions(batch.sparkSession, out_dir, T.StructType([DIGEST])).where(F.col(BATCH) < batch_id)
+        fresh = first.join(seen.select(DIGEST.name), DIGEST.name, "left_anti")
+        versioned_writer(out_dir)(fresh, batch_id)
+
+    return _start(reviews.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
 def deduped_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(REVIEWS).parquet(out_dir)
+    return read_versions(spark, out_dir, REVIEWS).select(*REVIEWS.fieldNames())
 
 
 # ----------------------------------------------------------- daily counts

@@ -3,7 +3,8 @@
 import os
 import tempfile
 
-from reviewlens.sources import files
+from reviewlens.plans import loading
+from reviewlens.sources import csv_records, files
 
 # A made-up review file: doubled quotes, a line break inside quotes and an
 # empty text field.
@@ -35,13 +36,32 @@ def write(text, name):
 
 
 def test_review_csv(spark):
-    rows = files.read_review_csv(spark, write(DIRTY_CSV, "reviews.csv")).orderBy("review_id").collect()
+    records = files.read_review_records(spark, write(DIRTY_CSV, "reviews.csv"))
+    rows = csv_records.good_reviews(csv_records.parse_records(records)).orderBy("review_id").collect()
     assert [r.review_id for r in rows] == [0, 1, 2]
     assert [r.unixReviewTime for r in rows] == [100, 200, 300]
     assert rows[0].reviewText == 'said "hi, there" ok'
     assert rows[1].reviewText == "two\nlines"
     assert rows[2].reviewText is None
-    assert all(r._corrupt_record is None for r in rows)
+
+
+def test_ingest_loses_no_record(spark):
+    # Made-up faults: a bad rating, time and row number, a short row, a lone
+    # word, a stray quote.
+    bad = [
+        '3,P1,"[0, 0]",x,text,t,R,N,S,100',
+        '4,P1,"[0, 0]",5,text,t,R,N,S,zz',
+        'q,P1,"[0, 0]",5,text,t,R,N,S,100',
+        "6,P1,5",
+        "word",
+        '7,P1,"[0, 0]",5,a"b,t,R,N,S,100',
+    ]
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "books")
+    delivered = write(DIRTY_CSV + "\n".join(bad) + "\n", "reviews.csv")
+    reviews, _ = loading.ingest_files(spark, delivered, write(DIRTY_JSON, "meta.json"), out)
+    assert sorted(r.row_id for r in reviews.collect()) == [0, 1, 2]
+    rejects = spark.read.parquet(os.path.join(out, "quarantine", "reviews"))
+    assert sorted(r.record for r in rejects.collect()) == sorted(bad)
 
 
 def test_metadata_json(spark):

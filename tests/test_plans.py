@@ -69,7 +69,6 @@ def final_plan_lines(plan: str) -> list[str]:
 def test_tfidf_tokenises_once(spark, sf0001, job):
     df = job(spark, sf0001)
     df.collect()
-    if job is terms.exact_tfidf:
-        return
     lines = final_plan_lines(df._jdf.queryExecution().executedPlan().toString())
-    assert sum("Generate explode" in line for line in lines) == 1
+    # Jobs over stored counts have tokenised before this plan.
+    assert sum("Generate explode" in line for line in lines) == (job is terms.corpus_statistics)

@@ -1,20 +1,9 @@
 """Small guarantees of the session helpers and table readers."""
 
 from reviewlens.session import shared_dir, work_dir
-from reviewlens.sources.tables import read_reviews, spread
 
 
 def test_work_dirs_are_fresh_and_shared(spark):
     base = shared_dir(spark)
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(base) and b.startswith(base)
-
-
-def test_spread_leaves_split_inputs_alone(spark, sf001):
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(1000).repartition(cores * 2)
-    assert spread(many) is many
-    one = read_reviews(spark, sf001).coalesce(1)
-    spread_out = spread(one, "row_id")
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert spread_out.count() == one.count()

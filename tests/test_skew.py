@@ -44,3 +44,25 @@ def hot_folder(spark, odd):
 )
 def test_hot_product(spark, hot_folder, name):
     assert_same(JOBS[name](spark, hot_folder), sql_statement(name), hot_folder)
+
+
+@pytest.mark.parametrize("name", ["window_partition_sum", "orphan_reviews"])
+def test_joins_split_a_hot_key(spark, hot_folder, name):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = JOBS[name](spark, hot_folder)
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -7,7 +7,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from reviewlens.plans import correlation, loading, quality, terms
+from reviewlens.plans import correlation, loading, quality, streams, terms
+from reviewlens.sources import csv_records
 from reviewlens.sources.schemas import REVIEW_LINES, REVIEWS
 from reviewlens.streaming import jobs
 
@@ -85,8 +86,8 @@ def test_load_reviews(spark, odd):
     path = os.path.join(odd, "review_lines.parquet")
     out = run_in_two_parts(spark, path, "record_no", REVIEW_LINES, jobs.start_load_reviews)
     assert rows(jobs.loaded_reviews(spark, out)) == rows(loading.load_reviews_table(spark, odd))
-    parsed = loading.csv_scan(spark, odd).count()
-    assert jobs.quarantined_records(spark, out).count() + parsed <= spark.read.parquet(path).count()
+    records = csv_records.parse_records(spark.read.parquet(path), keep=["record_no"])
+    assert rows(jobs.quarantined_records(spark, out)) == rows(csv_records.rejects(records))
 
 
 def test_daily_counts_within_allowance(spark, reviews_path):
@@ -110,16 +111,15 @@ def test_daily_counts_within_allowance(spark, reviews_path):
     assert set(low) <= set(got)
 
 
-def test_dedupe_in_the_jvm_keeps_one_copy_each(spark, odd, reviews_path):
-    out = run_in_two_parts(
-        spark,
-        reviews_path,
-        "row_id",
-        REVIEWS,
-        lambda s, o, c: jobs.start_dedupe_reviews(s, o, c, earliest_copy=False),
-    )
-    got = jobs.deduped_reviews(spark, out)
-    want = quality.dedupe_reviews(spark, odd)
-    assert got.count() == want.count()
-    cols = [c for c in REVIEWS.fieldNames() if c != "row_id"]
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+def test_tables_of_several_files_in_several_batches(spark, odd, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("book_reviews", "book_meta", "review_lines"):
+        spark.read.parquet(os.path.join(odd, f"{table}.parquet")).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 1)
+    assert rows(streams.stream_load_reviews(spark, folder)) == rows(loading.load_reviews_table(spark, odd))
+    means = streams.stream_avg_review_length(spark, folder).select("asin", "avg_length")
+    assert rows(means) == rows(correlation.avg_review_length(spark, odd))
+    got = streams.stream_dedupe_reviews(spark, folder)
+    assert got.count() == quality.dedupe_reviews(spark, odd).count()
+    # A second call finds its checkpoint and nothing new.
+    assert streams.stream_dedupe_reviews(spark, folder).count() == got.count()
