@@ -79,14 +79,17 @@ def _present(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def positive_unlabelled(x: np.ndarray, positive: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model under the non-negative PU risk."""
-    toxic, other = x[positive], x[~positive]
+    # Most texts hold the same few words or none: each kind of row once, with its share.
+    toxic, n_toxic = np.unique(x[positive], axis=0, return_counts=True)
+    other, n_other = np.unique(x[~positive], axis=0, return_counts=True)
+    n_toxic, n_other = n_toxic / n_toxic.sum(), n_other / n_other.sum()
 
     def gradient(weights: list[np.ndarray], _: int) -> list[np.ndarray]:
         w, b = weights
         p, u = sigmoid(toxic @ w + b), sigmoid(other @ w + b)
         # Sigmoid loss: 1 - p for label 1, p for label 0; bounded, so no single text rules.
-        slope_p, slope_u = p * (1 - p) / len(p), u * (1 - u) / len(u)
-        if u.mean() >= prior * p.mean():
+        slope_p, slope_u = p * (1 - p) * n_toxic, u * (1 - u) * n_other
+        if u @ n_other >= prior * (p @ n_toxic):
             on_toxic, on_other = -2 * prior * slope_p, slope_u
         else:
             on_toxic, on_other = prior * slope_p, -slope_u
