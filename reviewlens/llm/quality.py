@@ -5,9 +5,10 @@ vector, and a token's meaning is the sum of the random vectors of its
 neighbours, so tokens used alike get similar vectors without any matrix
 factorisation.  Tokens are runs of one kind of character; those too rare to
 have a vector share one with tokens of the same kind and length, and a token
-that only repeats one just before it counts as a repetition.  A document is the mean and the spread of its token vectors.  A two-layer network turns
-that into a probability, calibrated by a temperature on examples that were
-kept out of the training.
+that only repeats one just before it counts as a repetition.  A document is
+the mean and the spread of its token vectors.  A two-layer network turns that
+into a probability, calibrated by a temperature on examples that were kept out
+of the training.
 """
 
 from __future__ import annotations
