@@ -15,6 +15,15 @@ def _point_to_smallest(edges: DataFrame, nearest: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one other, which points nowhere itself."""
+    ends = edges.select(F.col("node").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("reached")).unionByName(
+        edges.select(F.col("other").alias("id"), F.lit(0).alias("out"), F.lit(1).alias("reached"))
+    )
+    uses = ends.groupBy("id").agg((F.sum("out") + F.max("reached")).alias("uses"))
+    return uses.where("uses > 1").count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """(node, component) for every node of ``edges`` (node, other), NULLs left out.
 
@@ -34,8 +43,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
         .distinct(),
         "components",
     )
-    state = None
-    for _ in range(max_rounds if current.take(1) else 0):
+    rounds = 0
+    while not _are_stars(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        rounds += 1
         both = current.unionByName(current.select(F.col("other").alias("node"), F.col("node").alias("other")))
         nearest = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("least")), "components")
         larger = stored(_point_to_smallest(both.where("other > node"), nearest).distinct(), "components")
@@ -47,13 +59,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
             .distinct(),
             "components",
         )
-        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(20,0)"))).first()
-        if now == state:
-            break
-        state = now
-    else:
-        if state:
-            raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     linked = current.select("node", F.col("other").alias("component"))
     roots = current.select(F.col("other").alias("node"), F.col("other").alias("component"))
     alone = nodes.select("node", F.col("node").alias("component"))

@@ -188,25 +188,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     plausible = F.expr(_plausible(percent))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        wanted = stored(pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct(), "neardup")
+        wanted = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
         texts = stored(told_apart(docs, wanted)[0].join(wanted, "doc_id", "left_semi"), "neardup")
         left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
         right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
         both = pairs.join(left, "left").join(right, "right")
-        return stored(both.mapInArrow(_confirmed(size, percent), "left long, right long").distinct(), "neardup")
+        return stored(both.mapInArrow(_confirmed(size, percent), "left long, right long"), "neardup")
 
-    pairs = (
-        nearest.join(traits.alias("l"), "class")
-        .join(traits.withColumnRenamed("class", "hub").alias("r"), "hub")
-        .where(plausible)
-        .select(F.col("hub").alias("left"), F.col("class").alias("right"))
-    )
-    links = confirmed(stored(pairs, "neardup"))
-
-    def separate() -> DataFrame:
+    def contested(groups: DataFrame) -> DataFrame:
         """Members of the bands that hold classes of different groups."""
-        groups = connected_components(links).withColumnRenamed("node", "class")
-        placed = members.select("band", "class").join(stored(groups, "neardup"), "class", "left")
+        placed = members.select("band", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
         placed = stored(placed.withColumn("component", F.coalesce("component", "class")), "neardup")
         several = placed.groupBy("band").agg(
             F.min("component").alias("least"),
@@ -217,28 +208,33 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         rest = placed.join(several.select("band", F.struct("class", "component").alias("picked")), "band")
         return stored(rest.join(traits, "class"), "neardup")
 
-    rest = separate()
-    picked = rest.where("component <> picked.component").select("class", "n_shingles", "sketch", F.col("picked.class").alias("other"))
-    pairs = (
-        picked.distinct()
-        .alias("l")
-        .join(traits.withColumnRenamed("class", "other").alias("r"), "other")
-        .where(plausible)
-        .select(F.least("l.class", "other").alias("left"), F.greatest("l.class", "other").alias("right"))
-        .distinct()
-    )
-    links = stored(links.unionByName(confirmed(stored(pairs, "neardup"))), "neardup")
+    def with_picked(rest: DataFrame) -> DataFrame:
+        """Each class with the picked members of its bands."""
+        apart = rest.where("component <> picked.component")
+        apart = apart.select("class", "n_shingles", "sketch", F.col("picked.class").alias("other")).distinct()
+        both = apart.alias("l").join(traits.withColumnRenamed("class", "other").alias("r"), "other").where(plausible)
+        return both.select(F.least("l.class", "other").alias("left"), F.greatest("l.class", "other").alias("right"))
+
+    def with_all(rest: DataFrame) -> DataFrame:
+        """Each class with the members of other groups in its bands."""
+        both = rest.alias("l").join(rest.alias("r"), "band")
+        both = both.where((F.col("l.component") < F.col("r.component")) & plausible)
+        return both.select(F.col("l.class").alias("left"), F.col("r.class").alias("right"))
 
-    rest = separate()
     pairs = (
-        rest.alias("l")
-        .join(rest.alias("r"), "band")
-        .where((F.col("l.component") < F.col("r.component")) & plausible)
-        .select(F.col("l.class").alias("left"), F.col("r.class").alias("right"))
-        .distinct()
+        nearest.join(traits.alias("l"), "class")
+        .join(traits.withColumnRenamed("class", "hub").alias("r"), "hub")
+        .where(plausible)
+        .select(F.col("hub").alias("left"), F.col("class").alias("right"))
     )
-    links = stored(links.unionByName(confirmed(stored(pairs, "neardup"))), "neardup")
-    groups = stored(connected_components(links), "neardup")
+    groups = connected_components(confirmed(stored(pairs, "neardup")))
+    for candidates in (with_picked, with_all):
+        rest = contested(groups)
+        if rest.isEmpty():
+            break
+        links = confirmed(stored(candidates(rest).distinct(), "neardup"))
+        if not links.isEmpty():
+            groups = connected_components(groups.union(links))
 
     found = (
         classes.join(groups.withColumnRenamed("node", "class"), "class", "left")
