@@ -11,13 +11,14 @@ between two documents with a probability equal to their Jaccard similarity.
 2. Classes that agree in a band are candidates.  Every class is first linked
    to the smallest class of the bands it shares most often, which costs one
    pair per class and joins the members of a group of copies.
-3. Classes left over are linked to one member, picked by hash, of each band
-   that they share with another group; copies that differ too much from the
-   smallest one join their group here.
-4. Only bands that still hold classes of different groups are then searched
-   for all pairs between those, so no link between separate groups is lost and
-   no group is ever expanded into all of its pairs.
-5. Each candidate link is confirmed on the full sets.
+3. Bands that still hold classes of different groups are searched without
+   forming all pairs.  Their classes are compared with one member of the group
+   that the band's smallest class belongs to, the pivot, and described by the
+   shingles in which they differ from it.  Two classes that aren't both similar
+   to the pivot can only be similar to each other if they share a good part of
+   those differences, which are few and mostly rare, so an exact bound on the
+   shared ones leaves few candidates even in a group of thousands.
+4. Each candidate link is confirmed on the full sets.
 
 Two classes of similarity 0.8 share a band with probability 0.99999
 (40 bands of six values).
@@ -116,20 +117,25 @@ def _described(size: int):
     return task
 
 
+def _sets_of_pairs(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shingles of the left and the right text of each row."""
+    sides = []
+    for side in ("left_text", "right_text"):
+        parts = []
+        for _, texts in chunks(batch.column(side)):
+            shingles, first = shingle_sets(split_words(texts, NOT_BLANK, lower=True), size)
+            parts += np.split(shingles, first[1:-1])
+        sides.append(parts)
+    return zip(*sides, strict=True)
+
+
 def _confirmed(size: int, percent: int):
     """Pairs whose full sets reach the similarity."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for side in ("left_text", "right_text"):
-                parts = []
-                for _, texts in chunks(batch.column(side)):
-                    shingles, first = shingle_sets(split_words(texts, NOT_BLANK, lower=True), size)
-                    parts += np.split(shingles, first[1:-1])
-                sets.append(parts)
             keep = []
-            for left, right in zip(*sets, strict=True):
+            for left, right in _sets_of_pairs(batch, size):
                 both = len(np.intersect1d(left, right, assume_unique=True))
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield pa.RecordBatch.from_arrays(
@@ -139,6 +145,66 @@ def _confirmed(size: int, percent: int):
     return task
 
 
+def _differences(size: int):
+    """The shingles that only one text of each pair has, with both set sizes."""
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, apart = [], []
+            for left, right in _sets_of_pairs(batch, size):
+                sizes.append((len(left), len(right)))
+                apart.append(np.setxor1d(left, right, assume_unique=True).view(np.int64))
+            pivots, classes = zip(*sizes, strict=True) if sizes else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("left"),
+                    batch.column("right"),
+                    pa.array(pivots, pa.int64()),
+                    pa.array(classes, pa.int64()),
+                    pa.array(apart, pa.list_(pa.int64())),
+                ],
+                ["pivot", "class", "n_pivot", "n", "apart"],
+            )
+
+    return task
+
+
+def _similar_by_difference(recoded: DataFrame, percent: int) -> DataFrame:
+    """Pairs (left, right) of classes of different groups that may be similar.
+
+    ``recoded`` has (pivot, class, n_pivot, n, apart, linked, component).  Sets
+    of n and m shingles are similar if at most c * (n + m) shingles are in only
+    one of them, c being (100 - percent) / (100 + percent).  With a and b
+    differences from the pivot, that takes (a + b - c * (n + m)) / 2 shared
+    differences or more.  The number is positive unless both are similar to the
+    pivot, as ``linked`` says.  Differences are ordered from rare to common;
+    the first that two classes share must have enough others behind it.
+    """
+    c = (100 - percent) / (100 + percent)
+    each = recoded.select("pivot", "class", F.explode("apart").alias("shingle"))
+    shared = each.groupBy("pivot", "shingle").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    ordered = (
+        stored(each, "neardup")
+        .join(stored(shared, "neardup"), ["pivot", "shingle"])
+        .groupBy("pivot", "class")
+        .agg(F.sort_array(F.collect_list(F.struct("classes", "shingle")), asc=False).alias("common_first"))
+        .select("pivot", "class", F.posexplode("common_first").alias("behind", "found"))
+    )
+    traits = recoded.select("pivot", "class", "n", "n_pivot", "linked", "component", F.size("apart").alias("n_apart"))
+    index = ordered.select("pivot", "class", (F.col("behind") + 1).alias("most"), "found.shingle").join(
+        traits, ["pivot", "class"]
+    )
+    # The least that a class must share with any partner shortens both sides.
+    index = stored(index, "neardup")
+    seeking = index.where(f"NOT linked AND 2 * most >= n_apart - {c} * (n + n_pivot)")
+    offered = index.where(f"2 * most >= {1 - c} * n_apart")
+    pairs = seeking.alias("l").join(offered.alias("r"), ["pivot", "shingle"]).where(
+        "l.component <> r.component AND (r.linked OR l.class < r.class)"
+        f" AND 2 * least(l.most, r.most) >= l.n_apart + r.n_apart - {c} * (l.n + r.n) - 0.001"
+    )
+    return pairs.select(F.col("l.class").alias("left"), F.col("r.class").alias("right")).distinct()
+
+
 def _plausible(percent: int) -> str:
     """SQL test of two classes' sizes and sketches, passed by all but about one
     in a thousand million pairs that reach the similarity."""
@@ -187,39 +253,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     traits = first.select("class", "n_shingles", "sketch")
     plausible = F.expr(_plausible(percent))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def with_texts(pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("left", "right")).alias("doc_id")).distinct()
         texts = stored(told_apart(docs, wanted)[0].join(wanted, "doc_id", "left_semi"), "neardup")
         left = texts.select(F.col("doc_id").alias("left"), F.col("text").alias("left_text"))
         right = texts.select(F.col("doc_id").alias("right"), F.col("text").alias("right_text"))
-        both = pairs.join(left, "left").join(right, "right")
-        return stored(both.mapInArrow(_confirmed(size, percent), "left long, right long"), "neardup")
-
-    def contested(groups: DataFrame) -> DataFrame:
-        """Members of the bands that hold classes of different groups."""
-        placed = members.select("band", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
-        placed = stored(placed.withColumn("component", F.coalesce("component", "class")), "neardup")
-        several = placed.groupBy("band").agg(
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
-            F.min(F.struct(F.xxhash64("class", "band"), "class", "component")).alias("picked"),
-        )
-        several = stored(several.where("least < most").select("band", "picked.class", "picked.component"), "neardup")
-        rest = placed.join(several.select("band", F.struct("class", "component").alias("picked")), "band")
-        return stored(rest.join(traits, "class"), "neardup")
-
-    def with_picked(rest: DataFrame) -> DataFrame:
-        """Each class with the picked members of its bands."""
-        apart = rest.where("component <> picked.component")
-        apart = apart.select("class", "n_shingles", "sketch", F.col("picked.class").alias("other")).distinct()
-        both = apart.alias("l").join(traits.withColumnRenamed("class", "other").alias("r"), "other").where(plausible)
-        return both.select(F.least("l.class", "other").alias("left"), F.greatest("l.class", "other").alias("right"))
-
-    def with_all(rest: DataFrame) -> DataFrame:
-        """Each class with the members of other groups in its bands."""
-        both = rest.alias("l").join(rest.alias("r"), "band")
-        both = both.where((F.col("l.component") < F.col("r.component")) & plausible)
-        return both.select(F.col("l.class").alias("left"), F.col("r.class").alias("right"))
+        return pairs.join(left, "left").join(right, "right").select("left", "right", "left_text", "right_text")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = with_texts(stored(pairs, "neardup"))
+        return stored(pairs.mapInArrow(_confirmed(size, percent), "left long, right long"), "neardup")
 
     pairs = (
         nearest.join(traits.alias("l"), "class")
@@ -227,14 +270,30 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .where(plausible)
         .select(F.col("hub").alias("left"), F.col("class").alias("right"))
     )
-    groups = connected_components(confirmed(stored(pairs, "neardup")))
-    for candidates in (with_picked, with_all):
-        rest = contested(groups)
-        if rest.isEmpty():
-            break
-        links = confirmed(stored(candidates(rest).distinct(), "neardup"))
-        if not links.isEmpty():
-            groups = connected_components(groups.union(links))
+    groups = stored(connected_components(confirmed(pairs)), "neardup")
+    component = groups.withColumnRenamed("node", "class")
+    placed = members.select("band", "class").join(component, "class", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "class")), "neardup")
+    contested = placed.groupBy("band").agg(
+        F.min("component").alias("least"),
+        F.max("component").alias("most"),
+        F.min_by("component", "class").alias("pivot"),
+    )
+    contested = stored(contested.where("least < most").select("band", "pivot"), "neardup")
+    apart = placed.join(contested, "band").where("class <> pivot")
+    apart = stored(apart.select(F.col("pivot").alias("left"), F.col("class").alias("right")).distinct(), "neardup")
+    if not apart.isEmpty():
+        recoded = with_texts(apart).mapInArrow(
+            _differences(size), "pivot long, class long, n_pivot long, n long, apart array<long>"
+        )
+        linked = F.expr(f"size(apart) * {100 + percent} <= (n + n_pivot) * {100 - percent}")
+        recoded = stored(recoded.withColumn("linked", linked), "neardup")
+        known = recoded.join(component, "class", "left").withColumn(
+            "component", F.when(F.col("linked"), F.col("pivot")).otherwise(F.coalesce("component", "class"))
+        )
+        links = recoded.where("linked").select("class", "pivot")
+        links = links.union(confirmed(_similar_by_difference(stored(known, "neardup"), percent)))
+        groups = connected_components(groups.union(links))
 
     found = (
         classes.join(groups.withColumnRenamed("node", "class"), "class", "left")

@@ -83,6 +83,29 @@ def test_near_duplicates_through_a_chain(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_near_duplicates_among_many_differing_copies(spark):
+    """Copies of two related texts, changed a little to a lot: groups equal those of comparing all pairs."""
+    rng = random.Random(12)
+    shared = prose(5, 60).split()
+    bases = [shared + prose(seed, 90).split() for seed in (6, 7)]
+    texts = []
+    for i in range(160):
+        share = rng.choice((0.02, 0.05, 0.08, 0.11))
+        texts.append([f"w{rng.randrange(400)}" if rng.random() < share else word for word in bases[i % 2]])
+    rng.shuffle(texts)
+    sets = [set(zip(words, words[1:])) for words in texts]
+    group = list(range(len(texts)))
+    for i, left in enumerate(sets):
+        for j in range(i):
+            if 100 * len(left & sets[j]) >= 80 * len(left | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 10
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2)
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(group))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(40, 41), (50, 50), (None, 3), (41, 40)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
