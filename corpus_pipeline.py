@@ -20,6 +20,11 @@ from reviewlens.llm.quality import quality_scores
 from reviewlens.llm.store import stored, without_ids
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` counted again, after a change of the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from ``labels``, accepts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -36,13 +41,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth repeats items of ``benchmark``."""
-    return decontaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Documents of which less than a twentieth repeats items of ``benchmark``.
+
+    The passages of 13 or more words that they repeat are cut out.
+    """
+    return _measured(decontaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), cut_words=13))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, personal data in their texts replaced by its kind."""
-    return masked(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _measured(masked(docs))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from reviewlens.llm import chat, decontam, neardup, packing, pii, quality, repeats, rules, toxicity, urls
 from reviewlens.llm.components import connected_components
 
@@ -136,6 +137,16 @@ def test_benchmark_passages(spark):
     assert kept.columns == docs.columns and 62 not in {r.doc_id for r in kept.collect()}
 
 
+def test_pipeline_cuts_test_items_out_of_long_documents(spark, tmp_path):
+    item, before, after = prose(20, 16), prose(21, 300), prose(22, 300)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [f"{before} {item} {after}", f"{item} {item} end", before, None]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r for r in corpus_pipeline.without_test_items(spark, docs, str(tmp_path)).collect()}
+    assert {i: r.text for i, r in got.items()} == {0: f"{before}  {after}", 2: before, 3: None}
+    assert got[0].n_chars == len(got[0].text)
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
