@@ -161,11 +161,10 @@ def _searched(shared):
                     for end, size, found in automaton.matches(words.hashes[start:stop].tolist()):
                         items[doc] |= found
                         low, high = base + end - size, base + end
-                        if spans[doc] and spans[doc][-1]["stop"] >= low:
-                            spans[doc][-1]["start"] = min(low, spans[doc][-1]["start"])
-                            spans[doc][-1]["stop"] = max(high, spans[doc][-1]["stop"])
-                        else:
-                            spans[doc].append({"start": low, "stop": high})
+                        # A long window can reach back over several short ones.
+                        while spans[doc] and spans[doc][-1]["stop"] >= low:
+                            low = min(low, spans[doc].pop()["start"])
+                        spans[doc].append({"start": low, "stop": high})
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(row, len(texts)),

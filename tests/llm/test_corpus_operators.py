@@ -137,6 +137,15 @@ def test_benchmark_passages(spark):
     assert kept.columns == docs.columns and 62 not in {r.doc_id for r in kept.collect()}
 
 
+def test_benchmark_passage_over_short_items(spark):
+    """Short items inside a longer passage leave its words counted once, and all of them."""
+    words = [f"w{i}" for i in range(13)]
+    items = [("long", " ".join(words)), ("three", "w3"), ("six", "w6"), ("nine", "w9 w10")]
+    docs = spark.createDataFrame([(1, f"x {' '.join(words)} y w6")], "doc_id long, text string")
+    row = decontam.benchmark_passages(docs, spark.createDataFrame(items, "item_id string, text string")).first()
+    assert (row.n_words, row.n_hit, [tuple(s) for s in row.spans]) == (16, 14, [(1, 14), (15, 16)])
+
+
 def test_pipeline_cuts_test_items_out_of_long_documents(spark, tmp_path):
     item, before, after = prose(20, 16), prose(21, 300), prose(22, 300)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
