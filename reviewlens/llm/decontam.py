@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.store import without_ids
 from reviewlens.llm.words import ALPHANUMERIC, Spans, chunks, split_words
 
-HITS = "doc_id long, n_words long, spans array<struct<start:int,stop:int>>, items array<string>"
+HITS = "doc_id long, n_words long, n_hit long, spans array<struct<start:int,stop:int>>, items array<string>"
 # Words of test items in one automaton (about 100 MB); larger sets take several.
 BLOCK_WORDS = 200_000
+# Documents for which a task builds each of several automata once.
+HELD_BYTES = 64 << 20
+# Ids and word hashes of test items.
+Block = list[tuple[str, np.ndarray]]
 
 
 class ItemAutomaton:
@@ -39,6 +42,14 @@ class ItemAutomaton:
         self.length = [0]
         self.items: list[tuple[str, np.ndarray]] = []
 
+    @classmethod
+    def of(cls, block: Block, window: int) -> ItemAutomaton:
+        automaton = cls(window)
+        for item, words in block:
+            automaton.add(item, words)
+        automaton.close()
+        return automaton
+
     def _state(self, length: int, following: dict[int, int], link: int) -> int:
         self.next.append(following)
         self.length.append(length)
@@ -128,54 +139,87 @@ def _member(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
-def _item_blocks(items: DataFrame, window: int) -> Iterator[ItemAutomaton]:
-    """The items' automata, each of a bounded number of words."""
-    block, size = ItemAutomaton(window), 0
+def _item_blocks(items: DataFrame) -> list[Block]:
+    """The items' ids and words, in blocks of a bounded number of words."""
+    blocks, size = [[]], 0
     for row in items.select(F.col("item_id").cast("string").alias("item_id"), "text").toLocalIterator():
         words = split_words(pa.array([row.text]), ALPHANUMERIC, lower=True).hashes
         if row.item_id is None or not len(words):
             continue
         if size and size + len(words) > BLOCK_WORDS:
-            block.close()
-            yield block
-            block, size = ItemAutomaton(window), 0
-        block.add(row.item_id, words)
+            blocks.append([])
+            size = 0
+        blocks[-1].append((row.item_id, words))
         size += len(words)
-    block.close()
-    yield block
-
-
-def _searched(shared):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = ItemAutomaton(0)
-        vars(automaton).update(shared.value)
-        for batch in batches:
-            for row, texts in chunks(batch.column("text")):
-                words = split_words(texts, ALPHANUMERIC, lower=True)
-                text = words.text_of()
-                spans: list[list] = [[] for _ in range(len(texts))]
-                items: list[set] = [set() for _ in range(len(texts))]
-                for start, stop in zip(*automaton.stretches(words.hashes, text), strict=True):
-                    doc = text[start]
-                    base = int(start - words.first[doc])
-                    for end, size, found in automaton.matches(words.hashes[start:stop].tolist()):
-                        items[doc] |= found
-                        low, high = base + end - size, base + end
-                        # A long window can reach back over several short ones.
-                        while spans[doc] and spans[doc][-1]["stop"] >= low:
-                            low = min(low, spans[doc].pop()["start"])
-                        spans[doc].append({"start": low, "stop": high})
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").slice(row, len(texts)),
-                        pa.array(np.diff(words.first)),
-                        pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
-                        pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                    ],
-                    ["doc_id", "n_words", "spans", "items"],
-                )
-
-    return task
+    return blocks
+
+
+class Finds:
+    """What the rows of one batch repeat."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.batch = batch
+        self.n_words = np.zeros(len(batch), np.int64)
+        self.spans: list[list[tuple[int, int]]] = [[] for _ in range(len(batch))]
+        self.items: list[set[str]] = [set() for _ in range(len(batch))]
+
+    def search(self, automaton: ItemAutomaton) -> None:
+        for row, texts in chunks(self.batch.column("text")):
+            words = split_words(texts, ALPHANUMERIC, lower=True)
+            text = words.text_of()
+            self.n_words[row : row + len(texts)] = np.diff(words.first)
+            spans: dict[int, list[tuple[int, int]]] = {}
+            for start, stop in zip(*automaton.stretches(words.hashes, text), strict=True):
+                doc = int(text[start])
+                base = int(start - words.first[doc])
+                for end, size, found in automaton.matches(words.hashes[start:stop].tolist()):
+                    self.items[row + doc] |= found
+                    _join(spans.setdefault(row + doc, []), base + end - size, base + end)
+            for doc, own in spans.items():
+                both, self.spans[doc] = sorted(self.spans[doc] + own, key=lambda s: s[1]), []
+                for low, high in both:
+                    _join(self.spans[doc], low, high)
+
+    def n_hit(self) -> np.ndarray:
+        return np.array([sum(high - low for low, high in spans) for spans in self.spans], np.int64)
+
+    def longer(self, least: int) -> dict[int, list[tuple[int, int]]]:
+        """The spans of at least so many words, for the rows that have any."""
+        long = {row: [s for s in spans if s[1] - s[0] >= least] for row, spans in enumerate(self.spans) if spans}
+        return {row: spans for row, spans in long.items() if spans}
+
+
+def _join(spans: list[tuple[int, int]], low: int, high: int) -> None:
+    """Add a span that ends last; it can reach back over several others."""
+    while spans and spans[-1][1] >= low:
+        low = min(low, spans.pop()[0])
+    spans.append((low, high))
+
+
+def _searched(batches: Iterator[pa.RecordBatch], blocks: list[Block], window: int) -> Iterator[Finds]:
+    """The finds of every batch, with one automaton in memory at a time."""
+    automaton = ItemAutomaton.of(blocks[0], window) if len(blocks) == 1 else None
+    for held in _held(batches, 0 if automaton else HELD_BYTES):
+        finds = [Finds(batch) for batch in held]
+        for block in blocks:
+            one = automaton or ItemAutomaton.of(block, window)
+            for found in finds:
+                found.search(one)
+            del one
+        yield from finds
+
+
+def _held(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Batches in lists of at least ``limit`` bytes, but for the last."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
@@ -188,54 +232,39 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> D
     digits and non-ASCII characters, A-Z in lower case.  An item with fewer
     words must occur as a whole.  Empty and NULL texts have no words; an item
     without an id or without words matches nothing.  Sets of more than
-    ``BLOCK_WORDS`` item words are searched for in blocks, with one pass over
-    the documents for each; rows that share an id then become one.
+    ``BLOCK_WORDS`` item words are searched for in blocks, one after the other
+    within each task.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    context = docs.sparkSession.sparkContext
-    found = [docs.mapInArrow(_searched(context.broadcast(vars(block))), HITS) for block in _item_blocks(items, window)]
-    hits = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            hits = hits.unionByName(more)
-        hits = hits.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
-    covered = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("n"), F.lit(0).alias("upto")),
-        lambda so, span: F.struct(
-            (so.n + F.greatest(F.lit(0), span.stop - F.greatest(span.start, so.upto))).alias("n"),
-            F.greatest(so.upto, span.stop).alias("upto"),
-        ),
-        lambda so: so.n.cast("long"),
-    )
-    return hits.select("doc_id", "n_words", covered.alias("n_hit"), "spans", "items")
+    shared = docs.sparkSession.sparkContext.broadcast(_item_blocks(items))
 
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _searched(batches, shared.value, window):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    found.batch.column("doc_id"),
+                    pa.array(found.n_words),
+                    pa.array(found.n_hit()),
+                    pa.array(found.spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))),
+                    pa.array([sorted(x) for x in found.items], pa.list_(pa.string())),
+                ],
+                ["doc_id", "n_words", "n_hit", "spans", "items"],
+            )
 
-def contaminated(min_share: float = 0.05):
-    """Column: whether a row of ``benchmark_passages`` is too much a test item."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(min_share).cast("decimal(5,4)"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, HITS)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            text, spans = text.as_py(), spans.as_py()
-            if text is not None and spans:
-                words = split_words(pa.array([text]), ALPHANUMERIC)
-                raw, kept, at = text.encode(), [], 0
-                for span in spans:
-                    kept.append(raw[at : words.start[span["start"]]])
-                    at = max(at, int(words.end[span["stop"] - 1]))
-                text = b"".join([*kept, raw[at:]]).decode()
-            out.append(text)
-        names = batch.schema.names
-        columns = [pa.array(out, batch.schema.field("text").type) if n == "text" else batch.column(n) for n in names]
-        yield pa.RecordBatch.from_arrays(columns, names).drop_columns(["spans"])
+def contaminated(n_hit, n_words, min_share: float = 0.05):
+    """Whether documents are too much a test item, for columns or arrays of their numbers of words."""
+    return (n_hit > 0) & (n_hit * 10_000 >= n_words * round(min_share * 10_000))
+
+
+def _cut(text: str, spans: list[tuple[int, int]]) -> str:
+    words = split_words(pa.array([text]), ALPHANUMERIC)
+    raw, kept, at = text.encode(), [], 0
+    for start, stop in spans:
+        kept.append(raw[at : words.start[start]])
+        at = int(words.end[stop - 1])
+    return b"".join([*kept, raw[at:]]).decode()
 
 
 def decontaminated(
@@ -245,15 +274,23 @@ def decontaminated(
 
     A document goes if at least ``min_share`` of its words lie inside
     passages.  The others stay as they are, unless ``cut_words`` is given:
-    passages of at least so many words are then cut out of their texts.
+    passages of at least so many words are then cut out of their texts.  Each
+    row is judged by its own text, whatever its id.
     """
-    hits = benchmark_passages(docs, items, window)
-    kept = without_ids(docs, hits.where(contaminated(min_share)))
-    if cut_words is None:
-        return kept
-    long = hits.select("doc_id", F.filter("spans", lambda s: s.stop - s.start >= cut_words).alias("spans"))
-    kept = kept.join(long.where(F.size("spans") > 0), "doc_id", "left").select(*docs.columns, "spans")
-    return kept.mapInArrow(_cut, docs.schema)
+    shared = docs.sparkSession.sparkContext.broadcast(_item_blocks(items))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _searched(batches, shared.value, window):
+            batch, at = found.batch, found.batch.schema.get_field_index("text")
+            long = {} if cut_words is None else found.longer(cut_words)
+            if long:
+                texts = batch.column(at).to_pylist()
+                for row, spans in long.items():
+                    texts[row] = _cut(texts[row], spans)
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
+            yield batch.filter(pa.array(~contaminated(found.n_hit(), found.n_words, min_share)))
+
+    return docs.mapInArrow(task, docs.schema)
 
 
 def benchmark_hits(spark, data_dir: str) -> DataFrame:
@@ -270,5 +307,5 @@ def benchmark_hits(spark, data_dir: str) -> DataFrame:
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-        contaminated().alias("contaminated"),
+        contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
     )

@@ -146,6 +146,20 @@ def test_benchmark_passage_over_short_items(spark):
     assert (row.n_words, row.n_hit, [tuple(s) for s in row.spans]) == (16, 14, [(1, 14), (15, 16)])
 
 
+def test_benchmark_in_blocks_gives_the_same_rows(spark, docs, monkeypatch):
+    """Many small blocks of items: still a row for each row, ids repeated or missing."""
+    items = [(i, prose(seed, n)) for i, (seed, n) in enumerate(((1, 70), (2, 300), (8, 30), (3, 4)))] + [(9, "no id")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        rows = decontam.benchmark_passages(docs, table).collect()
+        return sorted(map(str, rows))
+
+    whole = found()
+    monkeypatch.setattr(decontam, "BLOCK_WORDS", 50)
+    assert found() == whole and len(whole) == docs.count()
+
+
 def test_pipeline_cuts_test_items_out_of_long_documents(spark, tmp_path):
     item, before, after = prose(20, 16), prose(21, 300), prose(22, 300)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
