@@ -17,7 +17,7 @@ from reviewlens.llm.neardup import near_duplicates
 from reviewlens.llm.packing import VOCABULARY, packed, token_pieces
 from reviewlens.llm.pii import masked
 from reviewlens.llm.quality import quality_scores
-from reviewlens.llm.store import stored, without_ids
+from reviewlens.llm.store import identified, one_row_each, stored, without_ids
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -28,16 +28,18 @@ def _measured(docs: DataFrame) -> DataFrame:
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from ``labels``, accepts."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scores = quality_scores(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    scores = quality_scores(identified(docs), labels.select("doc_id", F.col("quality").alias("label")))
     return without_ids(docs, scores.where("score < 0.5"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest id.
 
-    Documents without words are duplicates of nothing and stay.
+    Rows that share an id are one document, and so are rows without an id that
+    share a text.  Documents without words are duplicates of nothing and stay.
     """
-    return without_ids(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    docs = one_row_each(docs)
+    return without_ids(docs, near_duplicates(identified(docs)).where("doc_id <> component_id"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.store import stored, told_apart
+from reviewlens.llm.store import as_given, identified, stored, told_apart
 from reviewlens.llm.words import chunks
 
 # Kinds in their order; "id" are the identifiers found by context.
@@ -234,11 +234,12 @@ def masked(docs: DataFrame) -> DataFrame:
 
     All other columns and all rows stay.
     """
-    spans = personal_data(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
+    every = identified(docs)
+    spans = personal_data(every).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
     spans = stored(spans, "pii")
-    some, rest = told_apart(docs, spans)
-    some = some.join(spans, "doc_id", "left").select(*docs.columns, "_spans")
-    return some.mapInArrow(_masked, docs.schema).unionByName(rest)
+    some, rest = told_apart(every, spans)
+    some = as_given(some.join(spans, "doc_id", "left"), *docs.columns, "_spans")
+    return some.mapInArrow(_masked, docs.schema).unionByName(as_given(rest, *docs.columns))
 
 
 def personal_data_spans(spark, data_dir: str) -> DataFrame:

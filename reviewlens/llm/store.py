@@ -38,8 +38,41 @@ def told_apart(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(docs.join(buckets, bucket == F.col("_bucket"), how) for how in ("left_semi", "left_anti"))
 
 
+# Where ``identified`` keeps the ids that the rows came with.
+GIVEN_ID = "_given_id"
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id in every row; ``as_given`` takes that back.
+
+    A row without one gets a number made from its text, the same in every run.
+    These numbers start at 2**62, so of several documents one that came with an
+    id has the smallest.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn(GIVEN_ID, F.col("doc_id")).withColumn(
+        "doc_id", F.coalesce(F.col("doc_id").cast("long"), made)
+    )
+
+
+def as_given(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of rows from ``identified``, with the ids that they came with."""
+    return docs.select(*(F.col(GIVEN_ID).alias(c) if c == "doc_id" else F.col(c) for c in columns))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``; NULL ids stay."""
+    """``docs`` without the rows whose doc_id, as ``identified`` has it, is in ``ids``."""
     ids = stored(ids.select("doc_id").distinct(), "ids")
-    some, rest = told_apart(docs, ids)
-    return rest.unionByName(some.join(ids, "doc_id", "left_anti").select(*docs.columns))
+    some, rest = told_apart(identified(docs), ids)
+    some = some.join(ids, "doc_id", "left_anti")
+    return as_given(rest, *docs.columns).unionByName(as_given(some, *docs.columns))
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each doc_id, as ``identified`` has it: that with the longest text."""
+    docs, columns = identified(docs), docs.columns
+    repeated = stored(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "ids")
+    some, rest = told_apart(docs, repeated)
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), F.col("text")))
+    some = some.groupBy("doc_id").agg(longest.alias("row")).select("row.*")
+    return as_given(rest, *columns).unionByName(as_given(some, *columns))

@@ -170,6 +170,28 @@ def test_pipeline_cuts_test_items_out_of_long_documents(spark, tmp_path):
     assert got[0].n_chars == len(got[0].text)
 
 
+def test_pipeline_filters_and_masks_rows_without_an_id(spark, tmp_path):
+    """Missing and repeated ids; the address is made up."""
+    good = [prose(30 + i, 80) for i in range(40)]
+    bad = [" ".join(w + "$$$" for w in prose(80 + i, 80).split()) for i in range(40)]
+    rows = [(i, t, 0) for i, t in enumerate(good + bad)]
+    rows += [(None, bad[0] + " more$$$", 0), (None, prose(200, 80), 0), (None, f"{prose(201, 80)} a@b.co", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(80)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.good_quality(spark, docs, str(tmp_path)).where("doc_id IS NULL")
+    assert {r.text for r in kept.collect()} == {rows[81][1], rows[82][1]}
+    masked = corpus_pipeline.without_personal_data(spark, kept, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in masked.collect()} == {(None, rows[81][1]), (None, f"{prose(201, 80)} [EMAIL]")}
+
+    texts = [(1, good[0]), (1, good[0]), (None, good[0]), (None, good[1]), (None, good[1]), (2, ""), (3, ""), (4, None), (4, good[2])]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in texts], docs.schema)
+    got = corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, got)) == sorted(
+        str(r) for r in spark.createDataFrame([(i, t, 0) for i, t in (texts[0], texts[3], *texts[5:7], texts[8])], docs.schema).collect()
+    )
+
+
 def test_packing_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
