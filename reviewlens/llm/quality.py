@@ -94,7 +94,7 @@ def _neighbours(vocabulary: np.ndarray):
 
 
 def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(vocabulary, vectors) learned from ``texts`` (text), a bounded sample."""
+    """(vocabulary, vectors) learned from all of ``texts`` (text)."""
     counts = texts.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     frequent = counts.where("n >= 5").orderBy(F.desc("n"), "token").limit(VOCABULARY).collect()
     vocabulary = np.sort(np.array([r.token for r in frequent], np.int64).view(np.uint64))
@@ -177,15 +177,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     """(doc_id, score): how likely each of ``docs`` (doc_id, text) has label 1.
 
     ``labels`` (doc_id, label 0 or 1) are what to learn from; at most
-    ``max_examples`` of them are used, chosen by a hash of the id.  Only the
-    text is looked at.  Empty and NULL texts get the score of a text without
+    ``max_examples`` of them are used, chosen by a hash of the id.  Token
+    counts and vectors come from all of ``docs``.  Only the text is looked at.  Empty and NULL texts get the score of a text without
     tokens.  Without examples of both labels every score is the share of
     label 1, or 0.5 without any.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
     known = examples(docs, sampled(labels, max_examples), "quality")
-    vocabulary, vectors = word_vectors(known)
+    vocabulary, vectors = word_vectors(docs)
     features = known.select("doc_id", F.col("label").cast("double").alias("label"), "text").mapInArrow(
         _mapped(vocabulary, vectors, lambda x: pa.array(x.tolist(), pa.list_(pa.float32())), "x"),
         "doc_id long, label double, x array<float>",

@@ -251,6 +251,15 @@ def test_quality_and_toxicity_on_held_out_texts(spark):
     assert {r.score for r in nothing.collect()} == {0.5}
 
 
+def test_token_vectors_come_from_all_documents(spark, monkeypatch):
+    """Labels for a few documents don't limit what the vectors are learned from."""
+    table = spark.createDataFrame([(i, prose(i, 50)) for i in range(60)], "doc_id long, text string")
+    labels = table.where("doc_id < 20").selectExpr("doc_id", "int(doc_id % 2) AS label")
+    learn, seen = quality.word_vectors, []
+    monkeypatch.setattr(quality, "word_vectors", lambda texts: seen.append(texts.count()) or learn(texts))
+    assert quality.quality_scores(table, labels, max_examples=10).count() == 60 and seen == [60]
+
+
 def test_rules(spark, docs):
     got = {r.doc_id: r for r in rules.text_statistics(docs).collect()}
     assert (got[7].n_words, got[7].char_distance) == (0, 0) and got[5].n_words == 5_000
