@@ -36,8 +36,8 @@ def byte_set(*spans: tuple[int, int]) -> np.ndarray:
 NOT_BLANK = ~byte_set((0x20, 0x20), (0x09, 0x0D))
 # ... or runs of ASCII letters, digits and any non-ASCII character.
 ALPHANUMERIC = ~byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)) | byte_set((0x41, 0x5A))
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[0x41:0x5B] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[0x41:0x5B] += 32
 
 
 class Words(NamedTuple):
@@ -88,6 +88,30 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.
         row = stop
 
 
+def parts(texts: pa.Array, word_bytes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """``texts`` itself or, if it is a single text of over ``limit`` bytes, that text cut between words.
+
+    Every word is in one part.  A part is longer than ``limit`` only where a word is.
+    """
+    texts = texts.cast(pa.large_string())
+    if len(texts) != 1 or texts.null_count:
+        yield texts
+        return
+    at, end = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + 2].tolist()
+    if end - at <= limit:
+        yield texts
+        return
+    data = np.frombuffer(texts.buffers()[2], np.uint8)
+    while at < end:
+        stop = min(at + limit, end)
+        while stop < end and word_bytes[data[stop]]:
+            some = np.flatnonzero(word_bytes[data[stop : min(stop + 4096, end)]] == 0)
+            stop = stop + int(some[0]) if len(some) else min(stop + 4096, end)
+        offsets = pa.py_buffer(np.array([0, stop - at], np.int64))
+        yield pa.LargeStringArray.from_buffers(1, offsets, texts.buffers()[2].slice(at, stop - at))
+        at = stop
+
+
 def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) -> Words:
     """Split texts (NULL counts as empty) into runs of bytes of one kind.
 
@@ -102,7 +126,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) ->
     data = np.frombuffer(raw, np.uint8)[bounds[0] : bounds[-1]] if raw is not None and raw.size else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     kind = np.zeros(len(data) + 2, np.uint8)
     kind[1:-1] = word_bytes[data]
     fresh = np.zeros(len(data) + 1, bool)
