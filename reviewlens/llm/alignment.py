@@ -28,8 +28,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, compress, groupby
+from operator import itemgetter, not_
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +98,11 @@ class Aligner:
         self._a_bytes = [bytes(values[c] for c in name) if all(map(values.__contains__, name)) else b"" for name in names]
         self._b_bytes = [self._piece(self._b.id_to_piece(i)) for i in range(self._b.get_piece_size())]
         self._blank = self._b.piece_to_id("▁")
+        self._a_lengths, self._b_lengths = (np.array(list(map(len, names))) for names in (self._a_bytes, self._b_bytes))
+        # Every id as text, with the mark after it inside and at the end of its side of a group.
+        sides = ((self._a_bytes, ",|"), (self._b_bytes, ",;"))
+        self._written = [f"{i}{mark}".encode() for names, marks in sides for i in range(len(names)) for mark in marks]
+        self._written_lengths = np.array(list(map(len, self._written)))
         self.forget()
 
     @staticmethod
@@ -136,40 +141,49 @@ class Aligner:
             (ids or [self._blank]) if unit[:1] == b" " else ids[1:] if ids[:1] == [self._blank] else []
             for ids, unit in zip(b, units, strict=True)
         ]
-        whole = [
-            b"".join(map(self._a_bytes.__getitem__, x)) == unit == b"".join(map(self._b_bytes.__getitem__, y))
-            for x, y, unit in zip(a, b, units, strict=True)
-        ]
-        sizes, links = np.zeros((len(units), 5), np.int64), []
-        for i in range(len(units)):
-            self.known[units[i]] = len(self.groups)
-            if whole[i]:
-                text, pairs, n_groups = self._aligned(a[i], b[i])
-                sizes[i] = len(a[i]), len(b[i]), n_groups, len(pairs), 1
-                links += pairs
-                self.groups.append(text)
-            else:
+        if self._spelled(a, b) != (b"".join(units),) * 2:
+            whole = [self._spelled([x], [y]) == (unit, unit) for x, y, unit in zip(a, b, units, strict=True)]
+            for unit in compress(units, map(not_, whole)):
+                self.known[unit] = len(self.groups)
                 self.groups.append(b"")
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes[:, 3]))
-        self.links = np.append(self.links, np.array(links, np.int64))
-
-    def _aligned(self, a: list[int], b: list[int]) -> tuple[bytes, list[int], int]:
-        """Groups as text, links, and the number of groups of one unit."""
-        groups, links, i, j, from_i, from_j = [], [], 0, 0, 0, 0
-        left, right = len(self._a_bytes[a[0]]), len(self._b_bytes[b[0]])  # bytes until the current tokens end
-        while True:
-            links.append(b[j] << ID_BITS | a[i])
-            step = min(left, right)
-            left, right = left - step, right - step
-            i, j = i + (not left), j + (not right)
-            if not left and not right:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                if i == len(a):
-                    return ";".join(groups).encode(), links, len(groups)
-                from_i, from_j = i, j
-            left = left or len(self._a_bytes[a[i]])
-            right = right or len(self._b_bytes[b[j]])
+            missing = np.zeros((len(units) - sum(whole), 5), np.int64)
+            self.sizes = np.concatenate([self.sizes, missing])
+            self.first = np.append(self.first, np.repeat(self.first[-1], len(missing)))
+            units, a, b = (list(compress(some, whole)) for some in (units, a, b))
+        if units:
+            self.known.update(zip(units, range(len(self.groups), len(self.groups) + len(units))))
+            self._align(np.array([len(unit) for unit in units]), a, b)
+
+    def _spelled(self, a: list[list[int]], b: list[list[int]]) -> tuple[bytes, bytes]:
+        sides = ((self._a_bytes, a), (self._b_bytes, b))
+        return tuple(b"".join(map(names.__getitem__, chain.from_iterable(ids))) for names, ids in sides)
+
+    def _align(self, lengths: np.ndarray, a: list[list[int]], b: list[list[int]]) -> None:
+        """Append groups, sizes and links of units, given their lengths and tokens, all units as one text."""
+        n_a, n_b = np.array([len(ids) for ids in a]), np.array([len(ids) for ids in b])
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a, b))
+        a_end, b_end, unit_end = np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b]), np.cumsum(lengths)
+        # Between two neighbouring ends lies one token of each side: that's a link.
+        ends = np.zeros((2, unit_end[-1] + 1), bool)
+        ends[0, a_end] = ends[1, b_end] = True
+        any_end, both = np.flatnonzero(ends[0] | ends[1]), ends[0] & ends[1]
+        links = b[np.searchsorted(b_end, any_end)] << ID_BITS | a[np.searchsorted(a_end, any_end)]
+        n_links = np.diff(np.searchsorted(any_end, unit_end, "right"), prepend=0)
+        n_groups = np.diff(np.searchsorted(np.flatnonzero(both), unit_end, "right"), prepend=0)
+
+        # As text, the A tokens of a group stand before its B tokens.
+        a_last, b_last = both[a_end], both[b_end]
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.append(0, np.flatnonzero(b_last) + 1)
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + b_until[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        written[np.arange(len(b)) + a_until[np.cumsum(b_last) - b_last]] = 2 * (len(self._a_bytes) + b) + b_last
+        text = b"".join(map(self._written.__getitem__, written.tolist()))
+        stops = np.cumsum(self._written_lengths[written])[np.cumsum(n_a + n_b) - 1].tolist()
+        self.groups += [text[start : stop - 1] for start, stop in zip([0, *stops], stops)]
+
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, n_groups, n_links, np.ones_like(n_a)], axis=1)])
+        self.first = np.append(self.first, self.first[-1] + np.cumsum(n_links))
+        self.links = np.append(self.links, links)
 
 
 @lru_cache(1)
@@ -212,7 +226,9 @@ def _sections(texts: list[bytes]) -> Iterator[tuple[list[bytes], np.ndarray]]:
         return
     joined = b" " + b" ".join(texts)
     begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    starts = np.union1d(unit_starts(np.frombuffer(joined, np.uint8)), begins)
+    borders = np.zeros(len(joined) + 1, bool)
+    borders[unit_starts(np.frombuffer(joined, np.uint8))] = borders[begins] = True
+    starts = np.flatnonzero(borders)
     edges = starts.tolist()
     yield [joined[a:b] for a, b in zip(edges, edges[1:])], np.searchsorted(starts, begins[:-1])
 
