@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.store import stored, told_apart
-from reviewlens.llm.words import NOT_BLANK, U64, Spans, Words, chunks, long_column, mix, powers, split_words
+from reviewlens.llm.words import NOT_BLANK, U64, Spans, Words, chunks, frugal, long_column, mix, powers, split_words
 
 BANDS = 40
 PERMUTATIONS_PER_BAND = 3
@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     and rows that share an id count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    sets = stored(docs.mapInArrow(_described(size), SETS), "neardup")
+    sets = stored(docs.mapInArrow(frugal(_described(size)), SETS), "neardup")
     equal = ["set_a", "set_b", "n_shingles"]
     classes = stored(
         sets.groupBy(*equal).agg(F.min("doc_id").alias("class")),
@@ -262,7 +262,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = with_texts(stored(pairs, "neardup"))
-        return stored(pairs.mapInArrow(_confirmed(size, percent), "left long, right long"), "neardup")
+        return stored(pairs.mapInArrow(frugal(_confirmed(size, percent)), "left long, right long"), "neardup")
 
     pairs = (
         nearest.join(traits.alias("l"), "class")
@@ -284,7 +284,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     apart = stored(apart.select(F.col("pivot").alias("left"), F.col("class").alias("right")).distinct(), "neardup")
     if not apart.isEmpty():
         recoded = with_texts(apart).mapInArrow(
-            _differences(size), "pivot long, class long, n_pivot long, n long, apart array<long>"
+            frugal(_differences(size)), "pivot long, class long, n_pivot long, n long, apart array<long>"
         )
         linked = F.expr(f"size(apart) * {100 + percent} <= (n + n_pivot) * {100 - percent}")
         recoded = stored(recoded.withColumn("linked", linked), "neardup")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.store import stored
-from reviewlens.llm.words import chunks
+from reviewlens.llm.words import chunks, frugal
 
 VOCABULARY = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -128,7 +128,7 @@ def token_pieces(
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return docs.mapInArrow(
-        _pieces(tokenizer_path, capacity, end_id, with_ids), PIECES + ", ids binary" * with_ids
+        frugal(_pieces(tokenizer_path, capacity, end_id, with_ids)), PIECES + ", ids binary" * with_ids
     )
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.store import stored
 from reviewlens.llm.training import descend, examples, sampled, sigmoid
-from reviewlens.llm.words import Words, chunks, long_column, split_words
+from reviewlens.llm.words import Words, chunks, frugal, long_column, split_words
 
 VOCABULARY = 4096
 DIMENSIONS = 32
@@ -95,10 +95,10 @@ def _neighbours(vocabulary: np.ndarray):
 
 def word_vectors(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(vocabulary, vectors) learned from all of ``texts`` (text)."""
-    counts = texts.mapInArrow(_counted, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(frugal(_counted), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     frequent = counts.where("n >= 5").orderBy(F.desc("n"), "token").limit(VOCABULARY).collect()
     vocabulary = np.sort(np.array([r.token for r in frequent], np.int64).view(np.uint64))
-    sums = texts.mapInArrow(_neighbours(vocabulary), "token long, vector array<double>").groupBy("token")
+    sums = texts.mapInArrow(frugal(_neighbours(vocabulary)), "token long, vector array<double>").groupBy("token")
     vectors = np.zeros((_n_tokens(vocabulary), DIMENSIONS), np.float32)
     for row in sums.agg(*(F.sum(F.col("vector")[d]).alias(f"d{d}") for d in range(DIMENSIONS))).collect():
         vectors[row.token] = row[1:]
@@ -202,7 +202,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
             return np.full(len(x), share)
 
     return docs.mapInArrow(
-        _mapped(vocabulary, vectors, lambda x: pa.array(np.asarray(score(x), np.float64)), "score"),
+        frugal(_mapped(vocabulary, vectors, lambda x: pa.array(np.asarray(score(x), np.float64)), "score")),
         "doc_id long, score double",
     )
 

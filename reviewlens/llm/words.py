@@ -7,7 +7,8 @@ which never occur inside a multi-byte UTF-8 character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,26 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def frugal(task: Task) -> Task:
+    """``task`` for ``mapInArrow``, after which its worker process is small again.
+
+    Spark keeps workers between tasks, and the C library keeps what numpy
+    frees, so idle workers would go on holding the memory of their largest task.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 class Words(NamedTuple):
     """Words of several texts, one after the other.
 
