@@ -38,7 +38,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows that share an id are one document, and so are rows without an id that
     share a text.  Documents without words are duplicates of nothing and stay.
     """
-    docs = one_row_each(docs)
+    docs = stored(one_row_each(docs), "one-row-each")
     return without_ids(docs, near_duplicates(identified(docs)).where("doc_id <> component_id"))
 
 
