@@ -4,7 +4,7 @@ Used by the command line (``python -m reviewlens``) and the test suite.
 Each value is a function of (spark, data_dir) returning a DataFrame.
 """
 
-from reviewlens.plans import columns, correlation, features, insights, loading, quality, streams, terms
+from reviewlens.plans import catalog, columns, correlation, features, insights, loading, quality, streams, terms
 
 JOBS = {
     # price and review length
@@ -84,6 +84,7 @@ JOBS = {
     "stream_avg_review_length": streams.stream_avg_review_length,
     "stream_price_length_correlation": streams.stream_price_length_correlation,
     "stream_document_frequency": streams.stream_document_frequency,
+    "stream_top_terms_per_product": streams.stream_top_terms_per_product,
     "stream_dedupe_reviews": streams.stream_dedupe_reviews,
     "stream_daily_review_counts": streams.stream_daily_review_counts,
     # further reports
@@ -94,4 +95,9 @@ JOBS = {
     "review_length_by_rating": insights.review_length_by_rating,
     "price_band_summary": insights.price_band_summary,
     "reviewer_rating_bias": insights.reviewer_rating_bias,
+    # catalog and product pages
+    "refresh_product_catalog": catalog.refresh_product_catalog,
+    "product_page_table": catalog.product_page_table,
+    "also_reviewed_products": catalog.also_reviewed_products,
+    "also_bought_importance": catalog.also_bought_importance,
 }

@@ -111,9 +111,9 @@ def pair_document_frequency(counts: DataFrame) -> DataFrame:
 def tfidf(counts: DataFrame) -> DataFrame:
     """(asin, term, tf, doc_freq, idf, tfidf), one row per (asin, term)."""
     idf = stored(inverse_document_frequency(counts).select("term", "doc_freq", "idf"), "idf")
-    tf = stored(term_frequency(counts), "term_frequency")
     return (
-        tf.join(idf, "term")
+        term_frequency(counts)
+        .join(idf, "term")
         .select(
             "asin",
             "term",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens.session import job_dir, stored, work_dir
-from reviewlens.sources import csv_records, files, json_lines, sinks
+from reviewlens.sources import csv_records, files, json_lines, sinks, versions
 from reviewlens.sources.schemas import METADATA, PARSED_REVIEWS, REVIEWS
 from reviewlens.sources.tables import read_meta_lines, read_metadata, read_review_lines, read_reviews
 
@@ -36,12 +36,12 @@ def load_reviews(spark: SparkSession, records: DataFrame, out_dir: str) -> tuple
     ``records`` has (record_no, record).  One pass parses every record and
     writes ``out_dir/parsed``, partitioned by outcome: ``status=good`` holds
     the typed reviews, ``status=reject`` the record number and text of each
-    reject.  The output is replaced on every run.  Returns (reviews,
-    quarantine) as read back.
+    reject.  Every run writes a new version of that table; the one before
+    stays readable until it is complete.  Returns (reviews, quarantine) as
+    read back.
     """
     outcome = csv_records.outcomes(csv_records.parse_records(records, keep=["record_no"]))
-    path = f"{out_dir}/parsed"
-    outcome.write.mode("overwrite").partitionBy("status").parquet(path)
+    path = versions.publish(outcome, f"{out_dir}/parsed", partition_by="status")
     return (
         _read_outcome(spark, path, PARSED_REVIEWS, csv_records.GOOD),
         _read_outcome(spark, path, QUARANTINE_RECORDS, csv_records.REJECT),
@@ -54,8 +54,9 @@ def load_metadata(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[
     ``lines`` has (line_no, line); blank lines are skipped.  One pass
     decodes every line and writes ``out_dir/parsed`` partitioned by
     outcome: ``status=good`` holds the nested product rows, ``status=reject``
-    the line number and text of each bad line.  The output is replaced on
-    every run.  Returns (metadata, quarantine) as read back.
+    the line number and text of each bad line.  Every run writes a new
+    version of that table; the one before stays readable until it is
+    complete.  Returns (metadata, quarantine) as read back.
     """
     parsed = json_lines.parse_lines(lines, loose=True, keep=["line_no"])
     good = F.col("_canonical").isNotNull()
@@ -65,8 +66,7 @@ def load_metadata(spark: SparkSession, lines: DataFrame, out_dir: str) -> tuple[
         F.when(~good, F.col("line")).alias("line"),
         *METADATA.fieldNames(),
     )
-    path = f"{out_dir}/parsed"
-    outcome.write.mode("overwrite").partitionBy("status").parquet(path)
+    path = versions.publish(outcome, f"{out_dir}/parsed", partition_by="status")
     return (
         _read_outcome(spark, path, METADATA, "good"),
         _read_outcome(spark, path, QUARANTINE_LINES, "reject"),

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.session import job_dir
+from reviewlens.plans.terms import most_distinctive
+from reviewlens.session import job_dir, stored
 from reviewlens.sources.schemas import REVIEW_LINES, REVIEWS
 from reviewlens.sources.tables import read_metadata
 from reviewlens.streaming import jobs
@@ -70,6 +71,13 @@ def stream_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.current_document_frequency(spark, out)
 
 
+def stream_top_terms_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most distinctive words of each product, kept current as reviews arrive."""
+    out, ckpt = _folders(spark, "stream_top_terms_per_product", data_dir)
+    jobs.start_term_counts(_reviews_stream(spark, data_dir), out, ckpt).awaitTermination()
+    return most_distinctive(stored(jobs.current_term_counts(spark, out), "term_counts"))
+
+
 def stream_dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving reviews without the later copies of reviews already seen."""
     out, ckpt = _folders(spark, "stream_dedupe_reviews", data_dir)

@@ -124,13 +124,18 @@ def top_terms_by_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("rank", "term", "asin", "doc_freq", "idf")
 
 
-def top_terms_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most distinctive words of each product by TF-IDF."""
-    scores = tfidf.tfidf(_stored_counts(spark, data_dir))
+def most_distinctive(counts: DataFrame) -> DataFrame:
+    """(asin, rank, term, tfidf): the ten words of each product with the highest TF-IDF."""
+    scores = tfidf.tfidf(counts)
     best = ordering.top_k_per_group(scores, 10, ["asin"], [_rounded("tfidf").desc(), F.col("term")])
     return best.select("asin", "rank", "term", "tfidf")
 
 
+def top_terms_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most distinctive words of each product by TF-IDF."""
+    return most_distinctive(_stored_counts(spark, data_dir))
+
+
 def sort_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (asin, term) count with its position in descending count order."""
     counts = _counts(spark, data_dir)

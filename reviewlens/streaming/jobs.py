@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.text import ascii_words, review_length
-from reviewlens.operators import quality, stats
+from reviewlens.operators import quality, stats, tfidf
 from reviewlens.sources import csv_records
 from reviewlens.sources.schemas import PARSED_REVIEWS, REVIEW_VALUE_COLUMNS, REVIEWS
 
@@ -229,6 +229,33 @@ def current_document_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_key(read_versions(spark, out_dir, DOC_FREQ), ["term"], ["doc_freq"])
 
 
+# --------------------------------------------------- distinctive words
+
+TERM_COUNTS = T.StructType(
+    [
+        T.StructField("asin", T.StringType()),
+        T.StructField("term", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+
+
+def start_term_counts(
+    reviews: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the number of occurrences of each word in each product's reviews.
+
+    A word's document frequency is the number of its rows, so the one table
+    holds all that TF-IDF needs and can't disagree with itself after a stop.
+    """
+    writer = tfidf.term_counts(reviews).writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir))
+    return _start(writer, checkpoint, available_now, interval)
+
+
+def current_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return latest_by_key(read_versions(spark, out_dir, TERM_COUNTS), ["asin", "term"], ["count"])
+
+
 # ------------------------------------------------------------ dedupe
 
 DIGEST = T.StructField("_digest", T.StringType())

@@ -72,6 +72,12 @@ def test_document_frequency(spark, odd, reviews_path):
     assert rows(jobs.current_document_frequency(spark, out)) == rows(want)
 
 
+def test_top_terms_per_product(spark, odd, reviews_path):
+    out = run_in_two_parts(spark, reviews_path, "row_id", REVIEWS, jobs.start_term_counts)
+    got = terms.most_distinctive(jobs.current_term_counts(spark, out))
+    assert rows(got) == rows(terms.top_terms_per_product(spark, odd))
+
+
 def test_price_length_correlation(spark, odd, reviews_path):
     meta = spark.read.parquet(os.path.join(odd, "book_meta.parquet"))
     out = run_in_two_parts(
