@@ -79,25 +79,34 @@ class Windows:
         self.system: Turn | None = None
         self.recent: deque[Turn] = deque()
         self.new: list[Turn] = []
+        self.lead: list[Turn] = []  # repeated turns of the window that is being filled
 
     def add(self, conv: int, role: str, text: str, tokens: int) -> None:
         if conv != self.conv:
             self.finish()
             self._begin(conv)
         turn = Turn(role, text, len(BEGIN) + len(_role(role)) + 1, self.upto, tokens)
-        repeated = self._repeated()
-        room = self.budget - sum(t.tokens for t in repeated)
+        room = self.budget - sum(t.tokens for t in self.lead)
         if self.new and turn.before + tokens - self.new[0].before > room:
-            self._emit(repeated)
+            self._emit()
+        if not self.new:
+            self.lead = self._repeated(self.budget - tokens)
         if role == "system" and turn.before == 0:
             self.system = turn
         self.new.append(turn)
         self.upto += tokens
 
-    def _repeated(self) -> list[Turn]:
-        return [self.system, *self.recent] if self.system and self.window else list(self.recent)
-
-    def _emit(self, repeated: list[Turn]) -> None:
+    def _repeated(self, room: int) -> list[Turn]:
+        """The system turn and the latest turns, as many as fit into ``room``."""
+        turns = deque(self.recent)
+        system = [self.system] if self.system and self.window and self.system.tokens <= room else []
+        room -= sum(t.tokens for t in system)
+        while turns and sum(t.tokens for t in turns) > room:
+            turns.popleft()
+        return [*system, *turns]
+
+    def _emit(self) -> None:
+        repeated = self.lead
         turns = [*repeated, *self.new]
         targets, at = [], 0
         for i, turn in enumerate(turns):
@@ -114,7 +123,7 @@ class Windows:
 
     def finish(self) -> None:
         if self.conv is not None and self.new:
-            self._emit(self._repeated())
+            self._emit()
 
     def taken(self) -> pa.RecordBatch:
         names = [c.split()[0] for c in re.split(r", (?=\w+ )", WINDOWS)]
@@ -134,8 +143,9 @@ def training_windows(turns: DataFrame, tokenizer_path: str, budget: int = 2048,
 
     Turns are taken by turn, role and text, NULLs first; repeated rows are
     turns of their own; NULL roles and texts count as empty; rows without a
-    conversation are left out.  A turn longer than the budget has a window to
-    itself and is never cut.  A conversation is read as a stream, so its
+    conversation are left out.  Repeated turns give way, oldest first and the
+    system turn last, where a new turn needs their room.  A turn longer than the
+    budget has a window to itself and is never cut.  A conversation is read as a stream, so its
     length is not bounded by memory.
     """
     order = ["conv_id", "turn", "role", "text"]

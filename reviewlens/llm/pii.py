@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.store import as_given, identified, stored, told_apart
+from reviewlens.llm.store import as_given, identified, stored, told_apart, unused
 from reviewlens.llm.words import chunks
 
 # Kinds in their order; "id" are the identifiers found by context.
@@ -213,9 +213,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows without their last column, the spans that it lists masked in ``text``."""
     for batch in batches:
         out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column(-1).to_pylist(), strict=True):
             if text and spans:
                 parts, at = [], 0
                 for span in spans:
@@ -224,7 +225,7 @@ def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     at = max(at, span["stop"])
                 text = "".join([*parts, text[at:]])
             out.append(text)
-        batch = batch.drop_columns(["_spans"])
+        batch = batch.select(batch.schema.names[:-1])
         at = batch.schema.get_field_index("text")
         yield batch.set_column(at, batch.schema.field(at), pa.array(out, batch.schema.field(at).type))
 
@@ -235,10 +236,11 @@ def masked(docs: DataFrame) -> DataFrame:
     All other columns and all rows stay.
     """
     every = identified(docs)
-    spans = personal_data(every).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
+    name = unused("_spans", every.columns)
+    spans = personal_data(every).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias(name))
     spans = stored(spans, "pii")
     some, rest = told_apart(every, spans)
-    some = as_given(some.join(spans, "doc_id", "left"), *docs.columns, "_spans")
+    some = as_given(some.join(spans, "doc_id", "left"), *docs.columns, name)
     return some.mapInArrow(_masked, docs.schema).unionByName(as_given(rest, *docs.columns))
 
 

@@ -46,8 +46,9 @@ for _i, _spans in enumerate(CLASSES.values()):
     _CLASS_OF[byte_set(*_spans)] = _i
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-# Languages with a reference of their own; rarer ones use the nearest of these.
-MAX_LANGUAGES = 200
+# Languages whose references are sent to every task, those with most words; the
+# references of all others are joined to their documents.
+SENT_LANGUAGES = 200
 
 
 def _word_bins() -> tuple[np.ndarray, np.ndarray, int]:
@@ -135,40 +136,48 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.where(both, np.sqrt(np.clip((parts[0] + parts[1]) / 2, 0, 1)), 0)
 
 
+def _histograms(batch: pa.RecordBatch) -> np.ndarray:
+    """A row per document: characters by class, then common words and all other words."""
+    counts = batch.column("histogram").flatten().to_numpy().reshape(len(batch), -1).astype(float)
+    rest = batch.column("n_words").to_numpy() - counts[:, len(CLASSES) + 1 :].sum(axis=1)
+    return np.column_stack([counts, np.maximum(rest, 0)])
+
+
+def _distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
+    """(by characters, by words) for each row of ``counts``."""
+    return np.stack([jensen_shannon(counts[:, part], references[:, part]) for part in _PARTS], axis=1)
+
+
+def _with_distances(batch: pa.RecordBatch, distances: np.ndarray) -> pa.RecordBatch:
+    kept = batch.drop_columns([c for c in batch.schema.names if c in ("histogram", "lang", "reference")])
+    columns = [*kept.columns, pa.array(distances[:, 0]), pa.array(distances[:, 1])]
+    return pa.RecordBatch.from_arrays(columns, [*kept.schema.names, "char_distance", "word_distance"])
+
+
 def _compared(references: dict[str, np.ndarray]):
-    langs = list(references)
-    n_classes = len(CLASSES) + 1
+    """Distances to the language's own reference or, without one, to the nearest."""
+    place = {lang: i for i, lang in enumerate(references)}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.array([references[k] for k in langs], float)
         for batch in batches:
-            n = len(batch)
-            counts = batch.column("histogram").flatten().to_numpy().reshape(n, -1).astype(float)
-            words = batch.column("n_words").to_numpy()
-            rest = np.maximum(words - counts[:, n_classes:].sum(axis=1), 0)
-            counts = np.column_stack([counts, rest])
-            distances = np.zeros((n, 2))
-            if langs:
-                place = {k: i for i, k in enumerate(langs)}
-                own = np.array([place.get(x, -1) for x in batch.column("lang").to_pylist()])
-                each = np.stack(
-                    [
-                        np.stack([jensen_shannon(counts[:, part], ref[None, part]) for part in _PARTS], axis=1)
-                        for ref in table
-                    ]
-                )
+            counts, distances = _histograms(batch), np.zeros((len(batch), 2))
+            if references:
+                own = np.array([place.get(x, -1) for x in batch.column("lang").to_pylist()], int)
+                each = np.stack([_distances(counts, ref[None]) for ref in references.values()])
                 nearest = np.where(own >= 0, own, each.sum(axis=2).argmin(axis=0))
-                distances = each[nearest, np.arange(n)]
-            columns = [batch.column(c) for c in batch.schema.names if c not in ("histogram", "lang")]
-            names = [c for c in batch.schema.names if c not in ("histogram", "lang")]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(distances[:, 0]), pa.array(distances[:, 1])],
-                [*names, "char_distance", "word_distance"],
-            )
+                distances = each[nearest, np.arange(len(batch))]
+            yield _with_distances(batch, distances)
 
     return task
 
 
+def _compared_with_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distances to the reference that stands in each row."""
+    for batch in batches:
+        references = batch.column("reference").flatten().to_numpy().reshape(len(batch), -1).astype(float)
+        yield _with_distances(batch, _distances(_histograms(batch), references))
+
+
 _PARTS = (slice(0, len(CLASSES) + 1), slice(len(CLASSES) + 1, None))
 
 
@@ -180,28 +189,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     with a word that equal an earlier line; n_repeat_words, words inside
     three-word windows that the text holds twice or more; char_distance and
     word_distance, the Jensen-Shannon distances to the document's language.
-    Empty and NULL texts have zeros throughout.  A document whose language is
-    NULL or has no reference is compared with the nearest one.
+    Empty and NULL texts have zeros throughout.  Every language has a reference,
+    made of all its documents; one whose language is NULL is compared with the
+    nearest of the ``SENT_LANGUAGES`` largest.
     """
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("lang").cast("string").alias("lang")
     )
     described = stored(docs.mapInArrow(_described, f"doc_id long, lang string, {COUNTS}, histogram array<int>"), "rules")
     width = len(CLASSES) + 1 + _word_bins()[2]
-    sums = [F.sum(F.col("histogram")[i]).alias(f"h{i}") for i in range(width)]
-    by_language = (
-        described.where("lang IS NOT NULL")
-        .groupBy("lang")
-        .agg(F.sum("n_words").alias("n_words"), *sums)
-        .orderBy(F.desc("n_words"), "lang")
-        .limit(MAX_LANGUAGES)
+    sums = [F.sum(F.col("histogram")[i]) for i in range(width)]
+    others = F.greatest(F.lit(0), F.sum("n_words") - sum(sums[len(CLASSES) + 1 :]))
+    by_language = stored(
+        described.where("lang IS NOT NULL").groupBy("lang").agg(F.sum("n_words").alias("n_words"), F.array(*sums, others).alias("reference")),
+        "rules",
     )
-    references = {}
-    for row in by_language.collect():  # at most MAX_LANGUAGES rows
-        counts = [row[f"h{i}"] for i in range(width)]
-        references[row.lang] = np.array([*counts, max(0, row.n_words - sum(counts[len(CLASSES) + 1 :]))], float)
-    return described.mapInArrow(
-        _compared(references), f"doc_id long, {COUNTS}, char_distance double, word_distance double"
+    largest = by_language.orderBy(F.desc("n_words"), "lang").limit(SENT_LANGUAGES).collect()
+    references = {row.lang: np.array(row.reference, float) for row in largest}
+    columns = f"doc_id long, {COUNTS}, char_distance double, word_distance double"
+    if len(largest) < SENT_LANGUAGES:
+        return described.mapInArrow(_compared(references), columns)
+    joined = stored(by_language.where(~F.col("lang").isin(list(references))).select("lang", "reference"), "rules")
+    return (
+        described.join(joined, "lang", "left_anti")
+        .mapInArrow(_compared(references), columns)
+        .unionByName(described.join(joined, "lang").mapInArrow(_compared_with_joined, columns))
     )
 
 

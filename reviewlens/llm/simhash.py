@@ -20,6 +20,7 @@ word shingles.  Texts are linked if their fingerprints differ in at most
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -118,14 +119,12 @@ def close_fingerprints(prints: DataFrame, radius: int = 3) -> DataFrame:
     ``prints`` holds each fingerprint once.  Two fingerprints are connected by
     the links, directly or not, exactly if a chain of close pairs joins them.
     """
-    spark = prints.sparkSession
     masks = {0: covering_masks(list(range(BITS)), radius)}
     rows = prints.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     links = []
     while masks:
-        finer = [(_signed(old), _signed(old | new)) for old, some in masks.items() for new in some]
-        finer = spark.createDataFrame(finer, "mask long, finer long")
-        rows = rows.join(F.broadcast(finer), "mask").select("fingerprint", F.col("finer").alias("mask"))
+        finer = [(F.lit(_signed(old)), F.array(*(F.lit(_signed(old | new)) for new in some))) for old, some in masks.items()]
+        rows = rows.select("fingerprint", F.explode(F.create_map(*chain(*finer))[F.col("mask")]).alias("mask"))
         rows = rows.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = rows.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         sizes = stored(sizes, "simhash")

@@ -21,6 +21,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with underscores added until none of ``columns`` is called so."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 # Values of the id hash by which documents are told apart before a join: a
 # table of them takes a few megabytes however many ids there are.
 ID_BUCKETS = 1 << 20
@@ -34,11 +42,12 @@ def told_apart(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     so many ids that they fill them all, ``some`` is the whole table.
     """
     bucket = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BUCKETS))
-    buckets = F.broadcast(ids.select(bucket.alias("_bucket")).distinct())
-    return tuple(docs.join(buckets, bucket == F.col("_bucket"), how) for how in ("left_semi", "left_anti"))
+    name = unused("_bucket", docs.columns)
+    buckets = F.broadcast(ids.select(bucket.alias(name)).distinct())
+    return tuple(docs.join(buckets, bucket == F.col(name), how) for how in ("left_semi", "left_anti"))
 
 
-# Where ``identified`` keeps the ids that the rows came with.
+# Where ``identified`` keeps the ids that the rows came with, if no column has that name.
 GIVEN_ID = "_given_id"
 
 
@@ -50,14 +59,15 @@ def identified(docs: DataFrame) -> DataFrame:
     id has the smallest.
     """
     made = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    return docs.withColumn(GIVEN_ID, F.col("doc_id")).withColumn(
+    return docs.withColumn(unused(GIVEN_ID, docs.columns), F.col("doc_id")).withColumn(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), made)
     )
 
 
 def as_given(docs: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of rows from ``identified``, with the ids that they came with."""
-    return docs.select(*(F.col(GIVEN_ID).alias(c) if c == "doc_id" else F.col(c) for c in columns))
+    """``columns``, all that the rows had before ``identified``, with the ids that they came with."""
+    given = unused(GIVEN_ID, list(columns))
+    return docs.select(*(F.col(given).alias(c) if c == "doc_id" else F.col(c) for c in columns))
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

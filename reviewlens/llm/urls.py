@@ -37,7 +37,7 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Query parameters that name the visit, not the page.
 _TRACKING = r"(?i)(?<=[?&])(utm_[^=&]*|ref|fbclid|gclid)=[^&]*(&|$)"
 _CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*([^"'\s>]+)"""
+_REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -67,20 +67,39 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts carried out."""
+    kept = F.aggregate(
+        F.split(path, "/"),
+        F.expr("CAST(array() AS array<string>)"),
+        lambda done, part: F.when(part == ".", done)
+        .when(part == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(part))),
+    )
+    return F.array_join(kept, "/")
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(source, target) URLs: the canonical and refresh links that pages declare.
+    """(source, target) URLs: all canonical and refresh links that pages declare.
 
-    Links without a host are completed with that of their page.
+    Links without a host are completed from their page's: those that start with
+    a slash from its host, others from its folder, and a query alone from its path.
     """
-    scheme_host = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
-    targets = F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))
-    links = pages.select("url", scheme_host.alias("site"), F.explode(targets).alias("target")).where("target <> ''")
+    site = F.regexp_extract("url", r"^(.*?://[^/?#]*)", 1)
+    targets = F.concat(*(F.regexp_extract_all("html", F.lit(link), F.lit(1)) for link in (_CANONICAL, _REFRESH)))
+    links = pages.select("url", site.alias("site"), path_of(F.col("url")).alias("path"), F.explode(targets).alias("target"))
+    links = links.where(r"target <> '' AND site <> '' AND (target LIKE '%://%' OR NOT target RLIKE '^[A-Za-z][A-Za-z0-9+.-]*:')")
+    place, rest = F.regexp_extract("target", "^[^?#]*", 0), F.regexp_extract("target", "[?#].*$", 0)
+    folder = F.regexp_extract("path", "^.*/", 0)
+    folder = F.when(folder == "", "/").otherwise(folder)
     full = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat("site", "target"))
-        .otherwise(F.col("target"))
+        F.when(F.col("target").rlike("^[^?#/]*://"), F.col("target"))
+        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
+        .when(place == "", F.concat("site", "path", rest))
+        .when(place.startswith("/"), F.concat("site", _without_dots(place), rest))
+        .otherwise(F.concat("site", _without_dots(F.concat(folder, place)), rest))
     )
-    return links.select(F.col("url").alias("source"), full.alias("target")).where("target LIKE '%://%'")
+    return links.select(F.col("url").alias("source"), full.alias("target"))
 
 
 def judged(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
