@@ -12,6 +12,9 @@ One module per operator; each takes DataFrames and returns a DataFrame:
 * ``packing``   -- token sequences packed into fixed-size training rows
 * ``decontam``  -- passages of evaluation sets inside training text
 * ``repeats``   -- long passages that repeat across documents
+* ``search``    -- ranked word search over a stored index
+* ``simhash``   -- groups of texts with nearly equal fingerprints
+* ``alignment`` -- tokens of two vocabularies, linked and counted
 
 ``words``, ``components`` and ``store`` are shared helpers.
 """
