@@ -25,9 +25,10 @@ import hashlib
 import heapq
 import os
 import re
+import sys
+import types
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, compress, groupby
 from operator import itemgetter, not_
 
@@ -186,9 +187,13 @@ class Aligner:
         self.links = np.append(self.links, links)
 
 
-@lru_cache(1)
 def _aligner(byte_path: str, piece_path: str) -> Aligner:
-    return Aligner(byte_path, piece_path)
+    """The aligner of two vocabularies, kept while the worker process lives."""
+    kept = sys.modules.setdefault("_alignment_worker", types.ModuleType("_alignment_worker")).__dict__
+    name = f"{byte_path}\n{piece_path}"
+    if name not in kept:
+        kept[name] = Aligner(byte_path, piece_path)
+    return kept[name]
 
 
 def unit_starts(data: np.ndarray) -> np.ndarray:
