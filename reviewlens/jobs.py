@@ -4,7 +4,7 @@ Used by the command line (``python -m reviewlens``) and the test suite.
 Each value is a function of (spark, data_dir) returning a DataFrame.
 """
 
-from reviewlens.plans import catalog, columns, correlation, features, insights, loading, quality, streams, terms
+from reviewlens.plans import activity, catalog, columns, correlation, discovery, features, insights, loading, quality, streams, terms
 
 JOBS = {
     # price and review length
@@ -100,4 +100,9 @@ JOBS = {
     "product_page_table": catalog.product_page_table,
     "also_reviewed_products": catalog.also_reviewed_products,
     "also_bought_importance": catalog.also_bought_importance,
+    "category_path_summary": catalog.category_path_summary,
+    "review_bursts": activity.review_bursts,
+    "reviewers_by_period": activity.reviewers_by_period,
+    "search_reviews": discovery.search_reviews,
+    "recommend_products": discovery.recommend_products,
 }

@@ -59,3 +59,30 @@ def also_bought_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = meta.select(F.col("asin").alias("node"), F.explode("related.also_bought").alias("other")).where("node <> other")
     edges = edges.distinct().join(nodes.withColumnRenamed("node", "other"), "other", "left_semi")
     return related.importance(nodes, edges.select("node", "other")).withColumnRenamed("node", "asin")
+
+
+def category_path_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node of the category tree: its products, their reviews and mean rating.
+
+    A product belongs to every node that one of its category paths leads
+    through, and counts there once.  Names missing from a path are left out of
+    it.  Reviews are summed up per product before they meet the nodes.
+    """
+    names = F.filter("names", lambda name: name.isNotNull())
+    paths = read_metadata(spark, data_dir).select("asin", F.explode("categories").alias("names")).select("asin", names.alias("names"))
+    levels = F.transform(
+        F.sequence(F.lit(1), F.size("names")),
+        lambda level: F.struct(F.array_join(F.slice("names", 1, level), " > ").alias("path"), level.alias("level")),
+    )
+    nodes = paths.where(F.size("names") > 0).select("asin", F.explode(levels).alias("node")).select("asin", "node.*").distinct()
+    ratings = read_reviews(spark, data_dir).where(F.col("asin").isNotNull()).groupBy("asin")
+    ratings = ratings.agg(F.count(F.lit(1)).alias("reviews"), F.sum("overall").alias("stars"), F.count("overall").alias("rated"))
+    return (
+        nodes.join(ratings, "asin", "left")
+        .groupBy("path", "level")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+            F.try_divide(F.sum("stars"), F.sum("rated")).alias("avg_rating"),
+        )
+    )
