@@ -183,6 +183,18 @@ def packed(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     return pieces.withColumn("part", part).groupBy("part").applyInPandas(_placed(capacity), PLACED)
 
 
+def packed_with_ids(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """What ``packed`` returns for ``pieces`` with ids, and the ids beside each place.
+
+    The pieces of a sequence, in the order of their offsets, are a training row.
+    Pieces are numbered for this, so ids of documents may be NULL or repeated.
+    """
+    pieces = stored(pieces.withColumn("number", F.monotonically_increasing_id()), "tokens")
+    placed = packed(pieces.drop("doc_id").withColumnRenamed("number", "doc_id"), capacity)
+    placed = placed.select(F.col("doc_id").alias("number"), "sequence_id", "offset")
+    return pieces.join(placed, "number").select(*pieces.drop("number", "ids").columns, "sequence_id", "offset", "ids")
+
+
 def training_rows(placed: DataFrame, pieces: DataFrame) -> DataFrame:
     """(sequence_id, input_ids, doc_ids, offsets): the packed rows themselves.
 

@@ -77,11 +77,15 @@ def _present(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs // len(words), pairs % len(words)
 
 
-def positive_unlabelled(x: np.ndarray, positive: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic model under the non-negative PU risk."""
+def positive_unlabelled(confirmed: np.ndarray, sample: np.ndarray, prior: float, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic model under the non-negative PU risk.
+
+    A share ``prior`` of the rows of ``sample`` is toxic, those included that
+    are ``confirmed`` as well.
+    """
     # Most texts hold the same few words or none: each kind of row once, with its share.
-    toxic, n_toxic = np.unique(x[positive], axis=0, return_counts=True)
-    other, n_other = np.unique(x[~positive], axis=0, return_counts=True)
+    toxic, n_toxic = np.unique(confirmed, axis=0, return_counts=True)
+    other, n_other = np.unique(sample, axis=0, return_counts=True)
     n_toxic, n_other = n_toxic / n_toxic.sum(), n_other / n_other.sum()
 
     def gradient(weights: list[np.ndarray], _: int) -> list[np.ndarray]:
@@ -95,7 +99,7 @@ def positive_unlabelled(x: np.ndarray, positive: np.ndarray, prior: float, steps
             on_toxic, on_other = prior * slope_p, -slope_u
         return [toxic.T @ on_toxic + other.T @ on_other + 1e-5 * w, np.array([on_toxic.sum() + on_other.sum()])]
 
-    w, b = descend(gradient, [np.zeros(x.shape[1]), np.array([np.log(prior / (1 - prior))])], steps, rate=0.03)
+    w, b = descend(gradient, [np.zeros(confirmed.shape[1]), np.array([np.log(prior / (1 - prior))])], steps, rate=0.03)
     return w, float(b[0])
 
 
@@ -105,8 +109,8 @@ def toxicity_scores(
     """(doc_id, score): how likely each of ``docs`` (doc_id, text) is toxic.
 
     ``positives`` (doc_id) are confirmed toxic documents, ``unlabelled``
-    (doc_id) others of unknown kind, a share ``prior`` of which is toxic; at
-    most ``max_examples`` of each are used, chosen by a hash of the id.  Empty
+    (doc_id) documents of any kind, confirmed ones too, a share ``prior`` of
+    which is toxic; at most ``max_examples`` of each are used, chosen by a hash of the id.  Empty
     and NULL texts get the score of a text without telling words.  Without
     positives every score is ``prior``.
     """
@@ -115,7 +119,8 @@ def toxicity_scores(
     positives = sampled(positives.select("doc_id").where("doc_id IS NOT NULL").distinct(), max_examples)
     unlabelled = sampled(unlabelled.select("doc_id").where("doc_id IS NOT NULL").distinct(), max_examples)
     chosen = positives.withColumn("positive", F.lit(True)).unionByName(unlabelled.withColumn("positive", F.lit(False)))
-    known = examples(docs, chosen.groupBy("doc_id").agg(F.max("positive").alias("positive")), "toxicity")
+    kinds = [F.max("positive").alias("positive"), F.min("positive").alias("confirmed_only")]
+    known = examples(docs, chosen.groupBy("doc_id").agg(*kinds), "toxicity")
     sizes = {r.positive: r["count"] for r in known.groupBy("positive").count().collect()}
     n_positive, n_other = sizes.get(True, 0), sizes.get(False, 0)
     words = telling_words(known, n_positive, n_other, prior) if n_positive and n_other else np.zeros(0, np.uint64)
@@ -126,18 +131,23 @@ def toxicity_scores(
                 text, word = _present(texts, words)
                 lists = np.split(word, np.searchsorted(text, np.arange(1, len(texts))))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("positive").slice(row, len(texts)), pa.array([x.tolist() for x in lists], pa.list_(pa.int32()))],
-                    ["positive", "words"],
+                    [
+                        batch.column("positive").slice(row, len(texts)),
+                        batch.column("confirmed_only").slice(row, len(texts)),
+                        pa.array([x.tolist() for x in lists], pa.list_(pa.int32())),
+                    ],
+                    ["positive", "confirmed_only", "words"],
                 )
 
     weights, bias = np.zeros(len(words)), float(np.log(prior / (1 - prior)))
     if len(words):
         # At most twice max_examples short rows.
-        rows = known.select("positive", "text").mapInArrow(features, "positive boolean, words array<int>").collect()
+        rows = known.select("positive", "confirmed_only", "text")
+        rows = rows.mapInArrow(features, "positive boolean, confirmed_only boolean, words array<int>").collect()
         x = np.zeros((len(rows), len(words)), np.float32)
         for i, row in enumerate(rows):
             x[i, row.words] = 1
-        weights, bias = positive_unlabelled(x, np.array([r.positive for r in rows]), prior)
+        weights, bias = positive_unlabelled(x[[r.positive for r in rows]], x[[not r.confirmed_only for r in rows]], prior)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
