@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.decontam import decontaminated
 from reviewlens.llm.neardup import near_duplicates
-from reviewlens.llm.packing import VOCABULARY, packed, token_pieces
+from reviewlens.llm.packing import VOCABULARY, packed_with_ids, token_pieces
 from reviewlens.llm.pii import masked
 from reviewlens.llm.quality import quality_scores
 from reviewlens.llm.store import identified, one_row_each, stored, without_ids
@@ -56,8 +56,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token pieces with their places in rows of 4096 tokens."""
-    return packed(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
+    """The documents' token pieces with their places in rows of 4096 tokens.
+
+    ``ids`` holds a piece's tokens as little-endian 32-bit numbers.
+    """
+    return packed_with_ids(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), with_ids=True))
 
 
 STAGES = [
