@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.text import ascii_words
 from reviewlens.operators.ordering import top_k_per_group
+from reviewlens.session import stored
 from reviewlens.sources import versions
 
 POSTINGS = "word string, row_id long, asin string, length int, tf long"
@@ -27,13 +28,15 @@ def write_index(reviews: DataFrame, index: str) -> None:
     An index that the folder holds already answers searches until the new one is
     complete.
     """
-    texts = reviews.select("row_id", "asin", ascii_words("reviewText").alias("words")).where(F.size("words") > 0)
-    texts = texts.select("row_id", "asin", F.size("words").alias("length"), "words")
-    words = texts.select("row_id", "asin", "length", F.explode("words").alias("word"))
-    postings = words.groupBy("word", "row_id", "asin", "length").agg(F.count(F.lit(1)).alias("tf"))
+    texts = reviews.select("row_id", "asin", ascii_words("reviewText").alias("words"))
+    words = texts.select("row_id", "asin", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
+    counts = words.groupBy("word", "row_id", "asin", "length").agg(F.count(F.lit(1)).alias("tf"), F.min("at").alias("at"))
+    counts = stored(counts, "postings")
     name = f"postings-{uuid.uuid4().hex}"
-    postings.repartitionByRange("word", "row_id").sortWithinPartitions("word", "row_id").write.parquet(f"{index}/{name}")
-    size = texts.agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length"))
+    postings = counts.drop("at").repartitionByRange("word", "row_id").sortWithinPartitions("word", "row_id")
+    postings.write.parquet(f"{index}/{name}")
+    # The row of its first word stands for the text.
+    size = counts.where("at = 0").agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length"))
     versions.publish(size.withColumn("postings", F.lit(name)), f"{index}/size")
 
 
