@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.words import ALPHANUMERIC, Spans, chunks, split_words
+from reviewlens.llm.words import ALPHANUMERIC, Spans, chunks, frugal, split_words
 
 HITS = "doc_id long, n_words long, n_hit long, spans array<struct<start:int,stop:int>>, items array<string>"
 # Words of test items in one automaton (about 100 MB); larger sets take several.
 BLOCK_WORDS = 200_000
 # Documents for which a task builds each of several automata once.
 HELD_BYTES = 64 << 20
+SLICE_BYTES = 1 << 21  # text searched and passed on at once
 # Ids and word hashes of test items.
 Block = list[tuple[str, np.ndarray]]
 
@@ -199,7 +200,9 @@ def _join(spans: list[tuple[int, int]], low: int, high: int) -> None:
 def _searched(batches: Iterator[pa.RecordBatch], blocks: list[Block], window: int) -> Iterator[Finds]:
     """The finds of every batch, with one automaton in memory at a time."""
     automaton = ItemAutomaton.of(blocks[0], window) if len(blocks) == 1 else None
-    for held in _held(batches, 0 if automaton else HELD_BYTES):
+    # Small slices, since what is made of a batch takes several times its memory.
+    slices = (batch.slice(row, len(texts)) for batch in batches for row, texts in chunks(batch.column("text"), SLICE_BYTES))
+    for held in _held(slices, 0 if automaton else HELD_BYTES):
         finds = [Finds(batch) for batch in held]
         for block in blocks:
             one = automaton or ItemAutomaton.of(block, window)
@@ -250,7 +253,7 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 13) -> D
                 ["doc_id", "n_words", "n_hit", "spans", "items"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(task, HITS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(frugal(task), HITS)
 
 
 def contaminated(n_hit, n_words, min_share: float = 0.05):
@@ -290,7 +293,7 @@ def decontaminated(
                 batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
             yield batch.filter(pa.array(~contaminated(found.n_hit(), found.n_words, min_share)))
 
-    return docs.mapInArrow(task, docs.schema)
+    return docs.mapInArrow(frugal(task), docs.schema)
 
 
 def benchmark_hits(spark, data_dir: str) -> DataFrame:

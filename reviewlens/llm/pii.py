@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.store import as_given, identified, stored, told_apart, unused
-from reviewlens.llm.words import chunks
+from reviewlens.llm.words import chunks, frugal
 
 # Kinds in their order; "id" are the identifiers found by context.
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -194,7 +194,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     hold the same text.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    scanned = stored(docs.mapInArrow(_scanned, FOUND), "pii")
+    scanned = stored(docs.mapInArrow(frugal(_scanned), FOUND), "pii")
     each = scanned.select("doc_id", F.inline("candidates"))
     patterns = stored(convincing_patterns(each.select("pattern", "instance", "seed")), "pii")
     # What is certain by its form stands behind patterns too, but keeps its kind.
@@ -241,7 +241,7 @@ def masked(docs: DataFrame) -> DataFrame:
     spans = stored(spans, "pii")
     some, rest = told_apart(every, spans)
     some = as_given(some.join(spans, "doc_id", "left"), *docs.columns, name)
-    return some.mapInArrow(_masked, docs.schema).unionByName(as_given(rest, *docs.columns))
+    return some.mapInArrow(frugal(_masked), docs.schema).unionByName(as_given(rest, *docs.columns))
 
 
 def personal_data_spans(spark, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.session import work_dir
@@ -21,6 +21,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession, limit: int = 4 << 20) -> None:
+    """Let this session hand texts to Python at most ``limit`` bytes at a time, or one longer row.
+
+    Each task holds a batch several times over, in the executor and in its
+    Python process.  A smaller limit that the session gives in bytes stays.
+    """
+    now = spark.conf.get(BATCH_BYTES)
+    if not now.rstrip("bB").isdecimal() or int(now.rstrip("bB")) > limit:
+        spark.conf.set(BATCH_BYTES, str(limit))
+
+
 def unused(name: str, columns: list[str]) -> str:
     """``name``, with underscores added until none of ``columns`` is called so."""
     taken = {c.lower() for c in columns}
