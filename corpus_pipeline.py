@@ -17,7 +17,7 @@ from reviewlens.llm.neardup import near_duplicates
 from reviewlens.llm.packing import VOCABULARY, packed_with_ids, token_pieces
 from reviewlens.llm.pii import masked
 from reviewlens.llm.quality import quality_scores
-from reviewlens.llm.store import identified, one_row_each, stored, without_ids
+from reviewlens.llm.store import identified, one_row_each, small_batches, stored, without_ids
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -27,6 +27,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from ``labels``, accepts."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     scores = quality_scores(identified(docs), labels.select("doc_id", F.col("quality").alias("label")))
     return without_ids(docs, scores.where("score < 0.5"))
@@ -38,6 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows that share an id are one document, and so are rows without an id that
     share a text.  Documents without words are duplicates of nothing and stay.
     """
+    small_batches(spark)
     docs = stored(one_row_each(docs), "one-row-each")
     return without_ids(docs, near_duplicates(identified(docs)).where("doc_id <> component_id"))
 
@@ -47,11 +49,13 @@ def without_test_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     The passages of 13 or more words that they repeat are cut out.
     """
+    small_batches(spark)
     return _measured(decontaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), cut_words=13))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, personal data in their texts replaced by its kind."""
+    small_batches(spark)
     return _measured(masked(docs))
 
 
@@ -60,6 +64,7 @@ def training_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
     ``ids`` holds a piece's tokens as little-endian 32-bit numbers.
     """
+    small_batches(spark)
     return packed_with_ids(token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), with_ids=True))
 
 
