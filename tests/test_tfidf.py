@@ -71,3 +71,20 @@ def test_top_k_per_group_keeps_ten(spark, sf001):
     out = terms.top_terms_per_product(spark, sf001)
     per = out.groupBy("asin").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("c")).collect()
     assert all(r.m == r.c <= 10 for r in per)
+
+
+def test_words_are_counted_in_parts_of_even_size(spark):
+    """One file, whose reviews are nearly all of one product, is shared among several tasks."""
+    one = spark.range(4_000, numPartitions=1).selectExpr("IF(id % 10 = 0, CAST(id AS STRING), 'hot') AS asin", "repeat(sha2(CAST(id AS STRING), 256), 9) AS reviewText")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = tfidf.term_counts(one)
+        assert plan.agg(F.sum("count")).first()[0] == 4_000
+        plan.collect()
+        lines = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+        assert any("Exchange" in line and "_near" in line for line in lines[[("Generate" in line) for line in lines].index(True) :])
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
