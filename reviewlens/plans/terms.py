@@ -153,7 +153,8 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reviews = _reviews(spark, data_dir)
     counts = (
-        reviews.select("asin", F.explode(ascii_words("reviewText")).alias("term"))
+        tfidf.even_parts(reviews)
+        .select("asin", F.explode(ascii_words("reviewText")).alias("term"))
         .groupBy("asin", "term")
         .agg(F.count(F.lit(1)).alias("count"))
     )
