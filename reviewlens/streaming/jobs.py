@@ -245,15 +245,20 @@ def start_term_counts(
 ) -> StreamingQuery:
     """Keep the number of occurrences of each word in each product's reviews.
 
-    A word's document frequency is the number of its rows, so the one table
-    holds all that TF-IDF needs and can't disagree with itself after a stop.
+    Each batch writes the counts of its own reviews; their sums are the current
+    ones.  A word's document frequency is the number of its rows there, so the
+    one table holds all that TF-IDF needs and can't disagree with itself after
+    a stop.
     """
-    writer = tfidf.term_counts(reviews).writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir))
-    return _start(writer, checkpoint, available_now, interval)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versioned_writer(out_dir)(tfidf.term_counts(batch), batch_id)
+
+    return _start(reviews.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
 def current_term_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(read_versions(spark, out_dir, TERM_COUNTS), ["asin", "term"], ["count"])
+    return read_versions(spark, out_dir, TERM_COUNTS).groupBy("asin", "term").agg(F.sum("count").alias("count"))
 
 
 # ------------------------------------------------------------ dedupe
