@@ -13,11 +13,11 @@ Sinks are written in one of two exactly-once ways:
   per micro-batch into ``<out>/batch_id=<n>`` folders with ``foreachBatch``.
   A batch that is replayed after a failure rewrites its own folder, and
   the current table is the latest version of each key
-  (:func:`latest_by_key`).
+  (:func:`latest_by_key`), or the sum of what each batch has added.
 
-Running state lives in Spark's state store (per product, per word, per
-product-word pair, per day); with many keys use the RocksDB state store
-provider.  The number of state partitions is fixed by
+Running state of few keys (per product, per day) lives in Spark's state
+store.  Product-word pairs are too many for it: there the written batches
+are the state.  The number of state partitions is fixed by
 ``spark.sql.shuffle.partitions`` when a checkpoint is first created.
 """
 
@@ -203,6 +203,7 @@ def current_price_length_correlation(spark: SparkSession, out_dir: str) -> DataF
 
 # -------------------------------------------------- document frequencies
 
+PAIRS = T.StructType([T.StructField("term", T.StringType()), T.StructField("asin", T.StringType())])
 DOC_FREQ = T.StructType([T.StructField("term", T.StringType()), T.StructField("doc_freq", T.LongType())])
 
 
@@ -211,22 +212,25 @@ def start_document_frequency(
 ) -> StreamingQuery:
     """Keep the number of products containing each word.
 
-    Each (product, word) pair is remembered once in state, so later reviews
-    of a product never count the word again; only the pairs new in a batch
-    reach the per-word counts.
+    Each batch writes the (word, product) pairs that no batch before it has
+    seen to ``out_dir/pairs``, and to ``out_dir/added`` how many of them each
+    word has.  Later reviews of a product thus never count a word again.
     """
-    pairs = (
-        reviews.where(F.col("asin").isNotNull())
-        .select("asin", F.explode(ascii_words("reviewText")).alias("term"))
-        .dropDuplicates(["asin", "term"])
-    )
-    agg = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(versioned_writer(out_dir))
-    return _start(writer, checkpoint, available_now, interval)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, pairs = batch.sparkSession, f"{out_dir}/pairs"
+        seen = read_versions(spark, pairs, PAIRS).where(F.col(BATCH) < batch_id)
+        found = tfidf.distinct_pairs(tfidf.term_counts(batch))
+        versioned_writer(pairs)(found.join(seen, PAIRS.fieldNames(), "left_anti"), batch_id)
+        new = read_versions(spark, pairs, PAIRS).where(F.col(BATCH) == batch_id)
+        versioned_writer(f"{out_dir}/added")(tfidf.document_frequency(new), batch_id)
+
+    return _start(reviews.writeStream.foreachBatch(write), checkpoint, available_now, interval)
 
 
 def current_document_frequency(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(read_versions(spark, out_dir, DOC_FREQ), ["term"], ["doc_freq"])
+    added = read_versions(spark, f"{out_dir}/added", DOC_FREQ)
+    return added.groupBy("term").agg(F.sum("doc_freq").alias("doc_freq"))
 
 
 # --------------------------------------------------- distinctive words

@@ -78,6 +78,16 @@ def test_top_terms_per_product(spark, odd, reviews_path):
     assert rows(got) == rows(terms.top_terms_per_product(spark, odd))
 
 
+@pytest.mark.parametrize("start", [jobs.start_document_frequency, jobs.start_term_counts])
+def test_pairs_are_no_rows_of_the_state_store(spark, odd, start):
+    """There every word of every review would be looked up by itself."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    query = start(jobs.arriving(spark, odd, REVIEWS, "book_reviews.parquet"), f"{base}/out", f"{base}/ckpt")
+    query.awaitTermination()
+    assert query.recentProgress[0]["numInputRows"] > 0
+    assert not query.recentProgress[0]["stateOperators"]
+
+
 def test_price_length_correlation(spark, odd, reviews_path):
     meta = spark.read.parquet(os.path.join(odd, "book_meta.parquet"))
     out = run_in_two_parts(
