@@ -119,3 +119,13 @@ def test_importance_equals_the_dense_solution(spark):
         assert r.listed_by == sum(b == r.node for _, b in edges)
     alone = related.importance(nodes, spark.createDataFrame([], "node long, other long")).collect()
     assert {r.score for r in alone} == {1 / n}
+
+
+def test_pairs_of_a_large_group_are_shared_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS", 100)
+    held = {"large": range(60), "small": range(50, 63), "single": [7]}
+    members = spark.createDataFrame([(g, m) for g, some in held.items() for m in some], "team string, member int")
+    pairs = related.counted_pairs(members, "team", "member")
+    want = Counter((a, b) for some in held.values() for a in some for b in some)
+    assert {(r.member, r.also_member): r.together for r in pairs.collect()} == want
+    assert "REPARTITION_BY_NUM" in (plan := pairs._jdf.queryExecution().executedPlan().toString()) and ", 38)" in plan
