@@ -18,6 +18,28 @@ SIZE = "documents long, mean_length double, postings string"
 K1, B = 1.2, 0.75
 
 
+def word_counts(reviews: DataFrame) -> DataFrame:
+    """(word, row_id, asin, length, tf, first): each word of each review with its count.
+
+    ``first`` marks one word of every review that has any.  A review is counted
+    where it is read: nothing is shuffled.
+    """
+    # In a sorted text each word starts a run, as long as the word is frequent.
+    texts = reviews.select("row_id", "asin", F.array_sort(ascii_words("reviewText")).alias("words"))
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.size("words") - 1))
+    starts = F.filter(places, lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    runs = F.transform(
+        "starts",
+        lambda start, i: F.struct(
+            F.get("words", start).alias("word"),
+            (F.coalesce(F.get("starts", i + 1), F.size("words")) - start).cast("long").alias("tf"),
+            (i == 0).alias("first"),
+        ),
+    )
+    texts = texts.withColumn("starts", starts).select("row_id", "asin", F.size("words").alias("length"), F.explode(runs).alias("run"))
+    return texts.select("run.word", "row_id", "asin", "length", "run.tf", "run.first")
+
+
 def write_index(reviews: DataFrame, index: str) -> None:
     """Index the words of ``reviews`` (row_id, asin, reviewText; row_id unique) in the folder ``index``.
 
@@ -28,15 +50,12 @@ def write_index(reviews: DataFrame, index: str) -> None:
     An index that the folder holds already answers searches until the new one is
     complete.
     """
-    texts = reviews.select("row_id", "asin", ascii_words("reviewText").alias("words"))
-    words = texts.select("row_id", "asin", F.size("words").alias("length"), F.posexplode("words").alias("at", "word"))
-    counts = words.groupBy("word", "row_id", "asin", "length").agg(F.count(F.lit(1)).alias("tf"), F.min("at").alias("at"))
-    counts = stored(counts, "postings")
+    counts = stored(word_counts(reviews), "postings")
     name = f"postings-{uuid.uuid4().hex}"
-    postings = counts.drop("at").repartitionByRange("word", "row_id").sortWithinPartitions("word", "row_id")
+    postings = counts.drop("first").repartitionByRange("word", "row_id").sortWithinPartitions("word", "row_id")
     postings.write.parquet(f"{index}/{name}")
     # The row of its first word stands for the text.
-    size = counts.where("at = 0").agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length"))
+    size = counts.where("first").agg(F.count(F.lit(1)).alias("documents"), F.avg("length").alias("mean_length"))
     versions.publish(size.withColumn("postings", F.lit(name)), f"{index}/size")
 
 

@@ -55,3 +55,13 @@ def test_recommendations_beat_the_most_popular(spark):
 
 def test_no_ratings(spark):
     assert recommend.recommended(spark.createDataFrame([], "reviewer string, asin string, rating int")).count() == 0
+
+
+def test_words_are_counted_without_a_shuffle(spark):
+    texts = {1: "b a B c-a b", 2: "", 3: None, 4: "--", 5: "one"}
+    reviews = spark.createDataFrame([(i, "p", t) for i, t in texts.items()], "row_id long, asin string, reviewText string")
+    counts = search.word_counts(reviews)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    got = sorted(map(tuple, counts.select("row_id", "word", "tf", "length").collect()))
+    assert got == [(1, "a", 2, 6), (1, "b", 3, 6), (1, "c", 1, 6), (5, "one", 1, 1)]
+    assert sorted(r.row_id for r in counts.where("first").collect()) == [1, 5]
