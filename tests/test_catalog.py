@@ -129,3 +129,11 @@ def test_pairs_of_a_large_group_are_shared_by_tasks(spark, monkeypatch):
     want = Counter((a, b) for some in held.values() for a in some for b in some)
     assert {(r.member, r.also_member): r.together for r in pairs.collect()} == want
     assert "REPARTITION_BY_NUM" in (plan := pairs._jdf.queryExecution().executedPlan().toString()) and ", 38)" in plan
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_call_for(spark, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS", 100)
+    members = spark.range(1_200).selectExpr("id % 20 AS team", "id DIV 20 AS member")
+    pairs = related.counted_pairs(members, "team", "member")
+    assert pairs.rdd.getNumPartitions() == 1 + 20 * 60**2 // 100
+    assert {tuple(r) for r in pairs.groupBy("together").count().collect()} == {(20, 60**2)}
