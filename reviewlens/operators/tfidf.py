@@ -39,16 +39,17 @@ def word_occurrences(reviews: DataFrame, text: str = "reviewText", pattern: str
     )
 
 
-def even_parts(reviews: DataFrame, text: str = "reviewText") -> DataFrame:
-    """(asin, text) of the same reviews, in parts of even size whatever the size of the files.
+def even_parts(rows: DataFrame, *columns: str) -> DataFrame:
+    """``asin`` and ``columns`` of the same rows, in parts of even size whatever the size of the files.
 
-    A task counts the words of its part in memory, and a part of a few dozen
-    megabytes keeps that small.  The reviews of a product stay together as far
-    as they fit, so most of its counts are complete before they are shuffled.
+    A task counts or sorts its part in memory, and a part of a few dozen
+    megabytes keeps that small.  The rows of a product stay together as far
+    as they fit, so most of its results are complete before they are shuffled.
     They are dealt by a hash of the key: by the key itself, Spark would take
     each part for final and could not split that of a hot product.
     """
-    return reviews.select("asin", text, F.xxhash64("asin").alias("_near")).hint("rebalance", "_near").select("asin", text)
+    near = F.xxhash64("asin").alias("_near")
+    return rows.select("asin", *columns, near).hint("rebalance", "_near").select("asin", *columns)
 
 
 def term_counts(reviews: DataFrame, text: str = "reviewText", pattern: str = ASCII_WORD) -> DataFrame:

@@ -126,7 +126,7 @@ def top_terms_by_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_distinctive(counts: DataFrame) -> DataFrame:
     """(asin, rank, term, tfidf): the ten words of each product with the highest TF-IDF."""
-    scores = tfidf.tfidf(counts)
+    scores = tfidf.even_parts(tfidf.tfidf(counts), "term", "tfidf")
     best = ordering.top_k_per_group(scores, 10, ["asin"], [_rounded("tfidf").desc(), F.col("term")])
     return best.select("asin", "rank", "term", "tfidf")
 
@@ -153,7 +153,7 @@ def corpus_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reviews = _reviews(spark, data_dir)
     counts = (
-        tfidf.even_parts(reviews)
+        tfidf.even_parts(reviews, "reviewText")
         .select("asin", F.explode(ascii_words("reviewText")).alias("term"))
         .groupBy("asin", "term")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -88,3 +88,13 @@ def test_words_are_counted_in_parts_of_even_size(spark):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_scores_are_ranked_in_parts_of_even_size(spark):
+    """The scores of a large file are dealt out before any task sorts them."""
+    rows = [("hot", f"w{i}", 1 + i) for i in range(30)] + [(f"p{i}", f"w{i}", 2) for i in range(15)]
+    best = terms.most_distinctive(spark.createDataFrame(rows, "asin string, term string, count long").coalesce(1))
+    got = {(r.asin, r.rank): r.term for r in best.collect()}
+    assert len(got) == 10 + 15 and got["hot", 1] == "w29" and got["p3", 1] == "w3"
+    plan = best._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "_near" in plan[plan.rindex("WindowGroupLimit") :]
